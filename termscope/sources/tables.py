@@ -204,3 +204,20 @@ def lexicon_lookup(sentiment_lexicon: DataFrame) -> DataFrame:
             .agg(F.avg("valence").alias("valence"),
                  F.avg("polarity").alias("polarity"),
                  F.avg("subjectivity").alias("subjectivity")))
+
+
+# Largest dictionary (in rows) that is broadcast to every task.
+MAX_BROADCAST_ROWS = 5_000_000
+_bounded: dict[int, bool] = {}
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a dictionary for broadcast after checking that it has at most max_rows rows.
+
+    The row count is taken once per distinct plan. A dictionary over the bound
+    is joined with a shuffle instead, so a larger dictionary stays correct.
+    """
+    key = df.semanticHash()
+    if key not in _bounded:
+        _bounded[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _bounded[key] else df
