@@ -7,13 +7,16 @@ would multiply that width by the corpus size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termscope.functions.text import rank_key, terms
 from termscope.operators.skew import hot_key_join
 
-EMPTY_MAP = F.create_map().cast("map<string,double>")
+
+def empty_map() -> Column:
+    """An empty term -> weight map."""
+    return F.create_map().cast("map<string,double>")
 
 
 def class_vectors(scores: DataFrame) -> DataFrame:
@@ -45,7 +48,7 @@ def presence_vectors(corpus: DataFrame, scores: DataFrame) -> DataFrame:
     maps = presence_maps(corpus.select("content_index", "clean_tokens").dropDuplicates(["content_index"]), scores)
     return (corpus.select("keyword", "content_index")
             .join(maps.select("content_index", "vec"), "content_index", "left")
-            .select("keyword", "content_index", F.coalesce("vec", EMPTY_MAP).alias("vec")))
+            .select("keyword", "content_index", F.coalesce("vec", empty_map()).alias("vec")))
 
 
 def keyword_term_hits(corpus: DataFrame, scores: DataFrame) -> DataFrame:
@@ -62,7 +65,7 @@ def weighted_doc_vectors(corpus: DataFrame, scores: DataFrame) -> DataFrame:
             .agg(F.map_from_entries(F.collect_list(F.struct("token", "tfidf"))).alias("vec")))
     return (corpus.select("keyword", "content_index")
             .join(maps, ["keyword", "content_index"], "left")
-            .select("keyword", "content_index", F.coalesce("vec", EMPTY_MAP).alias("vec")))
+            .select("keyword", "content_index", F.coalesce("vec", empty_map()).alias("vec")))
 
 
 def class_document_pairs(corpus: DataFrame, scores: DataFrame) -> DataFrame:
@@ -70,7 +73,7 @@ def class_document_pairs(corpus: DataFrame, scores: DataFrame) -> DataFrame:
     docs = weighted_doc_vectors(corpus, scores).withColumnRenamed("vec", "doc_vec")
     cv = class_vectors(scores).select("keyword", F.col("vec").alias("class_vec"))
     joined = hot_key_join(docs, cv, "keyword", spread=["content_index"], how="left")
-    return joined.select("keyword", "content_index", F.coalesce("class_vec", EMPTY_MAP).alias("class_vec"), "doc_vec")
+    return joined.select("keyword", "content_index", F.coalesce("class_vec", empty_map()).alias("class_vec"), "doc_vec")
 
 
 def document_similarity(corpus: DataFrame, scores: DataFrame) -> DataFrame:
