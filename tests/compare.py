@@ -51,7 +51,7 @@ def duck_rows(sql, tables_dir, digits=9):
         p = os.path.join(tables_dir, f"{t}.parquet")
         if os.path.exists(p):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
-    tbl = con.execute(sql).to_arrow_table()
+    tbl = con.sql(sql).to_arrow_table()
     cols = [[_arrow_value(v, f.type) for v in tbl.column(i).to_pylist()]
             for i, f in enumerate(tbl.schema)]
     out = [norm(tuple(c[r] for c in cols), digits) for r in range(tbl.num_rows)]
