@@ -292,3 +292,18 @@ def nearest_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most similar keyword for every tokenized document, linked or not."""
     s = ScoringInputs(spark, tables_dir)
     return vectors.nearest_keyword(s.current(), s.scores(), s.membership())
+
+
+# ---------------------------------------------------------------- raw text
+
+def raw_text_top_terms(spark: SparkSession, tables_dir: str, k: int = scoring.TOP_K) -> DataFrame:
+    """Raw posts to the top-k terms per keyword in one job.
+
+    Every post is annotated to its clean token string, which takes the place
+    of the stored token rows; the rest is the scoring job unchanged.
+    """
+    from termscope.plans.annotation import Annotator
+    s = ScoringInputs(spark, tables_dir)
+    strings = Annotator(s.t).clean_strings()
+    cc = scoring.class_counts_from_strings(s.index, s.links, s.content, strings)
+    return _top_table(scoring.class_tfidf(cc), k)
