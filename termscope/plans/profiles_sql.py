@@ -73,3 +73,17 @@ SELECT 'doc_tokens', content_index, 'superseded' FROM ranked WHERE rn > 1
 UNION ALL
 SELECT 'doc_tokens', content_index, 'blank_tokens' FROM ranked
 WHERE rn = 1 AND (clean_tokens IS NULL OR NOT regexp_matches(clean_tokens, '[^{WS}]'))"""
+
+# Lengths in terms of each class's tokenized documents; p50 and p90 are the
+# lengths at ranks ceil(0.5 n) and ceil(0.9 n) from the smallest.
+APPROX_TOKEN_COUNT_QUANTILES = _BASE + f""",
+lens AS (SELECT keyword, len_ AS len,
+                row_number() OVER (PARTITION BY keyword ORDER BY len_) AS r,
+                count(*) OVER (PARTITION BY keyword) AS n
+         FROM (SELECT keyword,
+                      coalesce(len(regexp_extract_all(coalesce(clean_tokens, ''), '[^{WS}]+')), 0) AS len_
+               FROM corpus))
+SELECT keyword, max(n) AS n_docs,
+       min(CASE WHEN r = ceil(0.5 * n) THEN len END) AS p50,
+       min(CASE WHEN r = ceil(0.9 * n) THEN len END) AS p90
+FROM lens GROUP BY keyword"""
