@@ -66,10 +66,7 @@ def sentences(docs: DataFrame, abbreviations: Sequence[str] = ()) -> DataFrame:
     in one of them plus '.' is joined with the next piece.
     """
     w = _doc_window().orderBy("_pos")
-    pieces = (docs.select("content_index", F.posexplode(F.regexp_extract_all("text", F.lit(SENTENCE), 0))
-                          .alias("_pos", "_piece"))
-              .withColumn("_start", F.coalesce(F.sum(F.length("_piece")).over(w.rowsBetween(UNBOUNDED, -1)),
-                                               F.lit(0))))
+    pieces = sentence_pieces(docs)
     if abbreviations:
         return _merge_abbreviations(pieces, abbreviations)
     trimmed = trim_ws("_piece")
@@ -87,11 +84,25 @@ def sentences(docs: DataFrame, abbreviations: Sequence[str] = ()) -> DataFrame:
 def _merge_abbreviations(pieces: DataFrame, abbreviations: Sequence[str]) -> DataFrame:
     import re
     alts = "|".join(re.escape(a) for a in abbreviations)
+    flagged = pieces.withColumn("_abbrev", trim_ws("_piece").rlike(rf"(^|[^\p{{L}}])(?:{alts})\.$"))
+    return merge_flagged_pieces(flagged)
+
+
+def sentence_pieces(docs: DataFrame) -> DataFrame:
+    """content_index, _pos, _piece, _start: the pieces that tile each text, with their offsets."""
+    w = _doc_window().orderBy("_pos")
+    return (docs.select("content_index", F.posexplode(F.regexp_extract_all("text", F.lit(SENTENCE), 0))
+                        .alias("_pos", "_piece"))
+            .withColumn("_start", F.coalesce(F.sum(F.length("_piece")).over(w.rowsBetween(UNBOUNDED, -1)),
+                                             F.lit(0))))
+
+
+def merge_flagged_pieces(pieces: DataFrame) -> DataFrame:
+    """Sentences from pieces with an _abbrev flag: a piece ending in an abbreviation joins the next."""
     w = _doc_window().orderBy("_pos")
     trimmed = trim_ws("_piece")
     kept = F.length(trimmed) > 0
-    ends_abbrev = trimmed.rlike(rf"(^|[^\p{{L}}])(?:{alts})\.$")
-    prev_abbrev = F.last(F.when(kept, ends_abbrev), ignorenulls=True).over(w.rowsBetween(UNBOUNDED, -1))
+    prev_abbrev = F.last(F.when(kept, F.col("_abbrev")), ignorenulls=True).over(w.rowsBetween(UNBOUNDED, -1))
     starts = kept & ~F.coalesce(prev_abbrev, F.lit(False))
     grouped = pieces.withColumn("_grp", F.sum(starts.cast("int")).over(w.rowsBetween(UNBOUNDED, 0)))
     merged = (grouped.where(F.col("_grp") > 0)
