@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from termscope.functions.text import rank_key
 from termscope.operators.linking import current_tokens, thread_keywords, thread_term_counts
-from termscope.operators.skew import hot_key_join
+from termscope.operators.skew import hot_key_join, hot_key_values
 
 DEFAULT_LO = 0.05
 DEFAULT_HI = 0.95
@@ -50,10 +50,23 @@ class ClassCounts:
         """K, the number of classes, as a scalar subquery."""
         return self.totals.select(F.count(F.lit(1))).scalar()
 
+    def materialized(self) -> "ClassCounts":
+        """The same counts computed once and saved with checkpoint() in the shared folder.
 
-def class_counts_from_threads(thread_terms: DataFrame, pairs: DataFrame) -> ClassCounts:
-    """Expand per-thread term counts to the keywords reaching each thread."""
-    expanded = hot_key_join(thread_terms, pairs, "trimmed_link_id", spread=["token"])
+        Totals, K, class frequencies and scores then read the saved table
+        instead of repeating the thread-to-keyword expansion in every
+        sub-plan, and a lost executor does not force recomputing it.
+        """
+        return ClassCounts(self.counts_all.checkpoint())
+
+
+def class_counts_from_threads(thread_terms: DataFrame, pairs: DataFrame, hot: list | None = None) -> ClassCounts:
+    """Expand per-thread term counts to the keywords reaching each thread.
+
+    hot lists the threads to spread over several tasks; by default they are
+    counted on thread_terms.
+    """
+    expanded = hot_key_join(thread_terms, pairs, "trimmed_link_id", spread=["token"], hot=hot)
     counts_all = (expanded.groupBy("keyword", "token")
                   .agg(F.sum("n").cast("long").alias("n")))
     return ClassCounts(counts_all)
@@ -62,14 +75,19 @@ def class_counts_from_threads(thread_terms: DataFrame, pairs: DataFrame) -> Clas
 def class_counts(index: DataFrame, links: DataFrame, content: DataFrame, tokens: DataFrame) -> ClassCounts:
     """Class term counts from the raw tables; only current token rows count."""
     thread_terms = thread_term_counts(current_tokens(tokens), content)
-    return class_counts_from_threads(thread_terms, thread_keywords(index, links))
+    return class_counts_from_threads(thread_terms, thread_keywords(index, links), hot_threads(content))
 
 
 def class_counts_from_strings(index: DataFrame, links: DataFrame, content: DataFrame,
                               token_strings: DataFrame) -> ClassCounts:
     """Class term counts when every document has exactly one token string (content_index, clean_tokens)."""
     thread_terms = thread_term_counts(token_strings.select("content_index", "clean_tokens"), content)
-    return class_counts_from_threads(thread_terms, thread_keywords(index, links))
+    return class_counts_from_threads(thread_terms, thread_keywords(index, links), hot_threads(content))
+
+
+def hot_threads(content: DataFrame) -> list:
+    """Threads holding a large share of the documents; their term rows are equally skewed."""
+    return hot_key_values(content.select("trimmed_link_id"), "trimmed_link_id")
 
 
 def class_frequency(term_counts: DataFrame) -> DataFrame:

@@ -2,13 +2,16 @@
 
 One thread of the corpus holds about a tenth of all documents, and a single
 key may hold a third of all rows of a larger corpus. A plain shuffle join
-sends every row of such a key to one task. ``hot_key_join`` finds the keys
-that hold at least ``1 / max_hot`` of the rows of the large side, spreads
-their rows over ``salts`` sub-keys, and replicates the matching rows of the
-other side once per sub-key. Other keys join as usual.
-
-The table of hot keys has at most ``max_hot`` rows by construction, so it is
-broadcast safely whatever the size of the data.
+sends every row of such a key to one task. ``hot_key_join`` spreads the rows
+of hot keys (keys holding at least ``1 / max_hot`` of the rows) over
+``salts`` sub-keys, and replicates the matching rows of the other side once
+per sub-key. Other keys join as usual.
+
+Hot keys are found before the join by one small job: a per-key count, of
+which only the largest ``max_hot`` keys and the total reach the driver. The
+join then tests keys against that literal list, so its plan does not repeat
+the counting. A caller may count keys on a cheaper table that has the same
+skew (for example documents per thread instead of terms per thread).
 """
 
 from __future__ import annotations
@@ -17,34 +20,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
-HOT = "_hot"
 
 
-def hot_keys(big: DataFrame, key: str, max_hot: int = 64) -> DataFrame:
-    """Keys holding at least 1/max_hot of big's rows with a non-null key; at most max_hot rows."""
-    counts = big.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_cnt"))
-    total = counts.select(F.sum("_cnt")).scalar()
-    return (counts.where(F.col("_cnt") * F.lit(max_hot) >= total)
-            .select(key, F.lit(True).alias(HOT)))
+def hot_key_values(rows: DataFrame, key: str, max_hot: int = 64) -> list:
+    """Keys holding at least 1/max_hot of the rows with a non-null key; at most max_hot values.
+
+    Only the max_hot largest counts and the total are collected.
+    """
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_cnt"))
+    top = (counts.orderBy(F.col("_cnt").desc()).limit(max_hot)
+           .select(key, "_cnt", counts.select(F.sum("_cnt")).scalar().alias("_total"))
+           .collect())
+    return [r[key] for r in top if r["_cnt"] * max_hot >= r["_total"]]
 
 
 def hot_key_join(big: DataFrame, small: DataFrame, key: str, spread: list[str],
-                 how: str = "inner", salts: int = 32, max_hot: int = 64) -> DataFrame:
+                 how: str = "inner", salts: int = 32, max_hot: int = 64,
+                 hot: list | None = None) -> DataFrame:
     """Join big to small on key, splitting hot keys of big over several tasks.
 
     spread names the columns of big whose hash picks a row's sub-key; they
     should vary within a hot key (a document id, a term). how is "inner" or
-    "left" (big on the left).
+    "left" (big on the left). hot gives the hot keys when the caller has
+    counted them already.
     """
     if how not in ("inner", "left"):
         raise ValueError("hot_key_join supports inner and left joins")
-    hot = F.broadcast(hot_keys(big, key, max_hot))
-    big_s = (big.join(hot, key, "left")
-             .withColumn(SALT, F.when(F.col(HOT), F.pmod(F.xxhash64(*spread), F.lit(salts)))
-                         .otherwise(F.lit(0)).cast("int"))
-             .drop(HOT))
-    small_s = (small.join(hot, key, "left")
-               .withColumn(SALT, F.explode(F.when(F.col(HOT), F.sequence(F.lit(0), F.lit(salts - 1)))
-                                           .otherwise(F.array(F.lit(0)))))
-               .drop(HOT))
+    if hot is None:
+        hot = hot_key_values(big, key, max_hot)
+    if not hot:
+        return big.join(small, key, how)
+    is_hot = F.col(key).isin(hot)
+    big_s = big.withColumn(SALT, F.when(is_hot, F.pmod(F.xxhash64(*spread), F.lit(salts)))
+                           .otherwise(F.lit(0)).cast("int"))
+    small_s = small.withColumn(SALT, F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1)))
+                                               .otherwise(F.array(F.lit(0)))))
     return big_s.join(small_s, [key, SALT], how).drop(SALT)

@@ -22,6 +22,8 @@ class ScoringInputs:
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.t = Tables(spark, tables_dir)
+        self._counts: scoring.ClassCounts | None = None
+        self._scores: dict[tuple[float, float], DataFrame] = {}
 
     @property
     def index(self) -> DataFrame:
@@ -49,10 +51,20 @@ class ScoringInputs:
         return linking.class_corpus(self.membership(), self.current())
 
     def counts(self) -> scoring.ClassCounts:
-        return scoring.class_counts(self.index, self.links, self.content, self.tokens)
+        """Class term counts, computed once per job and saved (see ClassCounts.materialized)."""
+        if self._counts is None:
+            self._counts = scoring.class_counts(self.index, self.links, self.content, self.tokens).materialized()
+        return self._counts
 
     def scores(self, lo: float = scoring.DEFAULT_LO, hi: float = scoring.DEFAULT_HI) -> DataFrame:
-        return scoring.class_tfidf(self.counts(), lo, hi)
+        """Class TF-IDF scores for the band, computed once per job and saved with checkpoint().
+
+        Vector, list and vocabulary jobs read the scores several times; the
+        saved table keeps their plans from repeating the scoring.
+        """
+        if (lo, hi) not in self._scores:
+            self._scores[(lo, hi)] = scoring.class_tfidf(self.counts(), lo, hi).checkpoint()
+        return self._scores[(lo, hi)]
 
 
 # --------------------------------------------------------------------- linking
@@ -305,5 +317,5 @@ def raw_text_top_terms(spark: SparkSession, tables_dir: str, k: int = scoring.TO
     from termscope.plans.annotation import Annotator
     s = ScoringInputs(spark, tables_dir)
     strings = Annotator(s.t).clean_strings()
-    cc = scoring.class_counts_from_strings(s.index, s.links, s.content, strings)
+    cc = scoring.class_counts_from_strings(s.index, s.links, s.content, strings).materialized()
     return _top_table(scoring.class_tfidf(cc), k)
