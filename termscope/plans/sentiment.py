@@ -46,3 +46,26 @@ def keyword_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.avg("polarity").alias("mean_polarity"),
                  F.avg("subjectivity").alias("mean_subjectivity"),
                  F.avg(F.when(F.col("compound") < 0, 1.0).otherwise(0.0)).alias("share_negative")))
+
+
+def keyword_monthly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts, active threads and sentiment per keyword and month of fetched_at.
+
+    Figures are summed per (thread, month) first, then spread to the keywords
+    reaching each thread, so the post table is never joined to the keyword
+    expansion. month is the first day of the month (UTC).
+    """
+    t = Tables(spark, tables_dir)
+    docs = (t.doc_content.where(F.col("trimmed_link_id").isNotNull() & F.col("fetched_at").isNotNull())
+            .select("content_index", "trimmed_link_id",
+                    F.to_date(F.date_trunc("month", "fetched_at")).alias("month")))
+    scored = docs.join(_scores(t).select("content_index", "compound"), "content_index")
+    per_thread = (scored.groupBy("trimmed_link_id", "month")
+                  .agg(F.count(F.lit(1)).alias("_posts"), F.sum("compound").alias("_sum"),
+                       F.sum(F.when(F.col("compound") < 0, 1).otherwise(0)).alias("_neg")))
+    spread = linking.thread_keywords(t.keyword_index, t.link_map).join(per_thread, "trimmed_link_id")
+    return (spread.groupBy("keyword", "month")
+            .agg(F.sum("_posts").cast("long").alias("n_posts"),
+                 F.count(F.lit(1)).alias("n_threads"),
+                 (F.sum("_sum") / F.sum("_posts")).alias("mean_compound"),
+                 (F.sum("_neg") / F.sum("_posts")).alias("share_negative")))
