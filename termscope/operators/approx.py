@@ -23,14 +23,15 @@ CLASS_FREQUENCY_RSD = 0.02
 DISTINCT_TERMS_RSD = 0.005
 
 
-def approx_class_frequency(thread_terms: DataFrame, pairs: DataFrame, rsd: float = CLASS_FREQUENCY_RSD) -> DataFrame:
+def approx_class_frequency(thread_terms: DataFrame, pairs: DataFrame, rsd: float = CLASS_FREQUENCY_RSD,
+                           hot: list | None = None) -> DataFrame:
     """token, j_est: estimated number of keyword classes holding each term.
 
     Per-thread term rows are spread to the keywords of the thread and fed
     straight into one sketch per term, in one shuffle keyed by term.
     """
     spread = hot_key_join(thread_terms.where(F.col("token").isNotNull()), pairs, "trimmed_link_id",
-                          spread=["token"])
+                          spread=["token"], hot=hot)
     return (spread.groupBy("token")
             .agg(F.approx_count_distinct("keyword", rsd).cast("long").alias("j_est")))
 

@@ -12,7 +12,7 @@ from pyspark.sql import Window
 
 from termscope.functions.text import squash_ws
 from termscope.operators.linking import thread_keywords
-from termscope.operators.scoring import ClassCounts, class_counts_from_threads, class_tfidf, top_terms
+from termscope.operators.scoring import ClassCounts, class_counts_from_threads, class_tfidf, hot_threads, top_terms
 from termscope.operators.skew import hot_key_join
 
 TOP_ENTITIES = 10
@@ -40,7 +40,8 @@ def keyword_top_entities(chunks: DataFrame, index: DataFrame, links: DataFrame,
     per_thread = (_threaded(chunks, content)
                   .groupBy("trimmed_link_id", "entity", squash_ws("chunk").alias("text"))
                   .agg(F.count(F.lit(1)).alias("_n")))
-    spread = hot_key_join(per_thread, thread_keywords(index, links), "trimmed_link_id", spread=["entity", "text"])
+    spread = hot_key_join(per_thread, thread_keywords(index, links), "trimmed_link_id", spread=["entity", "text"],
+                          hot=hot_threads(content))
     counts = spread.groupBy("keyword", "entity", "text").agg(F.sum("_n").cast("long").alias("n"))
     w = Window.partitionBy("keyword", "entity").orderBy(F.col("n").desc(), F.col("text").asc())
     return (counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
@@ -57,7 +58,7 @@ def entity_class_counts(chunks: DataFrame, index: DataFrame, links: DataFrame, c
     terms = chunks.select("content_index", F.concat_ws(":", "entity", squash_ws("chunk")).alias("token"))
     thread_terms = (docs.join(terms, "content_index", "left")
                     .groupBy("trimmed_link_id", "token").agg(F.count("token").alias("n")))
-    return class_counts_from_threads(thread_terms, thread_keywords(index, links))
+    return class_counts_from_threads(thread_terms, thread_keywords(index, links), hot_threads(content))
 
 
 def distinctive_entities(cc: ClassCounts, k: int = TOP_ENTITIES) -> DataFrame:

@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 SALT = "_salt"
 
 
-def hot_key_values(rows: DataFrame, key: str, max_hot: int = 64) -> list:
+def hot_key_values(rows: DataFrame, key: str, max_hot: int = 64, weight: str | None = None) -> list:
     """Keys holding at least 1/max_hot of the rows with a non-null key; at most max_hot values.
 
+    With weight, a row counts as its weight (for rows that stand for several).
     Only the max_hot largest counts and the total are collected.
     """
-    counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_cnt"))
+    size = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(size.alias("_cnt"))
     top = (counts.orderBy(F.col("_cnt").desc()).limit(max_hot)
            .select(key, "_cnt", counts.select(F.sum("_cnt")).scalar().alias("_total"))
            .collect())

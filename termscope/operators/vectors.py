@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termscope.functions.text import rank_key, terms
-from termscope.operators.skew import hot_key_join
+from termscope.operators.skew import hot_key_join, hot_key_values
+from termscope.sources.tables import bounded_broadcast
 
 
 def empty_map() -> Column:
@@ -72,7 +73,7 @@ def class_document_pairs(corpus: DataFrame, scores: DataFrame) -> DataFrame:
     """keyword, content_index, class_vec, doc_vec for every class-corpus pair."""
     docs = weighted_doc_vectors(corpus, scores).withColumnRenamed("vec", "doc_vec")
     cv = class_vectors(scores).select("keyword", F.col("vec").alias("class_vec"))
-    joined = hot_key_join(docs, cv, "keyword", spread=["content_index"], how="left")
+    joined = hot_key_join(docs, cv, "keyword", spread=["content_index"], how="left", hot=hot_keywords(corpus))
     return joined.select("keyword", "content_index", F.coalesce("class_vec", empty_map()).alias("class_vec"), "doc_vec")
 
 
@@ -85,28 +86,35 @@ def document_similarity(corpus: DataFrame, scores: DataFrame) -> DataFrame:
     base = (corpus.select("keyword", "content_index")
             .join(maps.select("content_index", "n_terms"), "content_index", "left")
             .join(dots, ["keyword", "content_index"], "left"))
-    withnorm = hot_key_join(base, norms, "keyword", spread=["content_index"], how="left")
+    withnorm = base.join(bounded_broadcast(norms), "keyword", "left")
     n = F.coalesce(F.col("n_terms"), F.lit(0)).cast("long")
     cos = F.when((n == 0) | F.col("norm").isNull() | (F.col("norm") == 0), F.lit(0.0)) \
         .otherwise(F.coalesce(F.col("_dot"), F.lit(0.0)) / (F.sqrt(n.cast("double")) * F.col("norm")))
     return withnorm.select("keyword", "content_index", n.alias("n_terms"), cos.alias("cosine"))
 
 
-def nearest_keyword(current: DataFrame, scores: DataFrame, membership: DataFrame) -> DataFrame:
+def hot_keywords(corpus: DataFrame) -> list:
+    """Keywords holding a large share of the class-corpus pairs."""
+    return hot_key_values(corpus.select("keyword"), "keyword")
+
+
+def nearest_keyword(current: DataFrame, scores: DataFrame, membership: DataFrame,
+                    hot_terms: list | None = None) -> DataFrame:
     """Best-matching keyword per tokenized document with a scored term.
 
     Only keywords sharing a term with the document can have a positive cosine,
     so candidates come from joining the document's terms to the scores on the
-    term; no document is paired with every keyword.
+    term; no document is paired with every keyword. hot_terms lists the terms
+    found in very many documents, whose rows are spread over several tasks.
     """
     maps = presence_maps(current.select("content_index", "clean_tokens"), scores)
     vocab_terms = document_terms(current.select("content_index", "clean_tokens"))
     norms = class_vectors(scores).select("keyword", "norm")
     hits = hot_key_join(vocab_terms, scores.select("token", "keyword", "tfidf"), "token",
-                        spread=["content_index"])
+                        spread=["content_index"], hot=hot_terms)
     dots = hits.groupBy("content_index", "keyword").agg(F.sum("tfidf").alias("_dot"))
     cand = (dots.join(maps.select("content_index", "n_terms"), "content_index")
-            .join(norms, "keyword")
+            .join(bounded_broadcast(norms), "keyword")
             .withColumn("cosine", F.col("_dot") / (F.sqrt(F.col("n_terms").cast("double")) * F.col("norm"))))
     best = (cand.groupBy("content_index")
             .agg(F.min(F.struct((-rank_key("cosine")).alias("_neg"), F.col("keyword"), F.col("cosine"))).alias("_b"))

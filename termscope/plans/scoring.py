@@ -303,7 +303,13 @@ def document_keyword_similarity(spark: SparkSession, tables_dir: str) -> DataFra
 def nearest_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most similar keyword for every tokenized document, linked or not."""
     s = ScoringInputs(spark, tables_dir)
-    return vectors.nearest_keyword(s.current(), s.scores(), s.membership())
+    return vectors.nearest_keyword(s.current(), s.scores(), s.membership(), hot_terms=hot_terms(s.counts()))
+
+
+def hot_terms(cc: scoring.ClassCounts) -> list:
+    """Terms with a large share of all occurrences, from the saved class counts."""
+    from termscope.operators.skew import hot_key_values
+    return hot_key_values(cc.term_counts, "token", weight="n")
 
 
 # ---------------------------------------------------------------- raw text
