@@ -132,3 +132,55 @@ FROM scores GROUP BY keyword"""
 LINKED_TOKEN_EXPORT = """
 SELECT t.content_index, t.clean_tokens, t.written_at, d.trimmed_link_id
 FROM doc_tokens t JOIN doc_content d ON d.content_index = t.content_index"""
+
+# Distinct terms of every current token row, and the scored vocabulary.
+_DOC_TERMS = f""",
+vocab AS (SELECT DISTINCT token FROM scores),
+dt AS (SELECT DISTINCT content_index, token FROM (
+         SELECT content_index, unnest(regexp_extract_all(coalesce(clean_tokens, ''), '[^{WS}]+')) AS token
+         FROM cur)),
+pm AS (SELECT content_index, map_from_entries(list({{'k': token, 'v': 1.0::DOUBLE}})) AS vec,
+              count(*) AS n_terms
+       FROM dt JOIN vocab USING (token) GROUP BY content_index),
+wv AS (SELECT c.keyword, c.content_index,
+              map_from_entries(list({{'k': dt.token, 'v': s.tfidf}})) AS vec, sum(s.tfidf) AS dot
+       FROM corpus c JOIN dt USING (content_index) JOIN scores s ON s.keyword = c.keyword AND s.token = dt.token
+       GROUP BY c.keyword, c.content_index),
+cv AS (SELECT keyword, map_from_entries(list({{'k': token, 'v': tfidf}})) AS vec,
+              sqrt(sum(tfidf * tfidf)) AS norm
+       FROM scores GROUP BY keyword)"""
+
+_EMPTY_MAP = "map_from_entries([]::STRUCT(k VARCHAR, v DOUBLE)[])"
+
+PRESENCE_VECTORS = BASE + _DOC_TERMS + f"""
+SELECT c.keyword, c.content_index, coalesce(pm.vec, {_EMPTY_MAP}) AS vec
+FROM corpus c LEFT JOIN pm USING (content_index)"""
+
+WEIGHTED_DOC_VECTORS = BASE + _DOC_TERMS + f"""
+SELECT c.keyword, c.content_index, coalesce(wv.vec, {_EMPTY_MAP}) AS vec
+FROM corpus c LEFT JOIN wv USING (keyword, content_index)"""
+
+CLASS_DOCUMENT_VECTOR_PAIRS = BASE + _DOC_TERMS + f"""
+SELECT c.keyword, c.content_index, coalesce(cv.vec, {_EMPTY_MAP}) AS class_vec,
+       coalesce(wv.vec, {_EMPTY_MAP}) AS doc_vec
+FROM corpus c LEFT JOIN cv USING (keyword) LEFT JOIN wv USING (keyword, content_index)"""
+
+DOCUMENT_KEYWORD_SIMILARITY = BASE + _DOC_TERMS + """
+SELECT c.keyword, c.content_index, coalesce(pm.n_terms, 0)::BIGINT AS n_terms,
+       CASE WHEN coalesce(pm.n_terms, 0) = 0 OR cv.norm IS NULL OR cv.norm = 0 THEN 0.0
+            ELSE coalesce(wv.dot, 0.0) / (sqrt(pm.n_terms) * cv.norm) END AS cosine
+FROM corpus c LEFT JOIN pm USING (content_index) LEFT JOIN cv USING (keyword)
+LEFT JOIN wv USING (keyword, content_index)"""
+
+NEAREST_KEYWORD = BASE + _DOC_TERMS + """,
+dots AS (SELECT dt.content_index, s.keyword, sum(s.tfidf) AS dot
+         FROM dt JOIN scores s USING (token) GROUP BY dt.content_index, s.keyword),
+cand AS (SELECT d.content_index, d.keyword, d.dot / (sqrt(pm.n_terms) * cv.norm) AS cosine
+         FROM dots d JOIN pm USING (content_index) JOIN cv USING (keyword)),
+best AS (SELECT * FROM (
+           SELECT *, row_number() OVER (PARTITION BY content_index
+                                        ORDER BY round(cosine, 12) DESC, keyword ASC) AS rn
+           FROM cand) WHERE rn = 1)
+SELECT b.content_index, b.keyword, b.cosine,
+       EXISTS (SELECT 1 FROM mem m WHERE m.keyword = b.keyword AND m.content_index = b.content_index) AS linked
+FROM best b"""

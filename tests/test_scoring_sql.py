@@ -39,6 +39,11 @@ CASES = {
     "keyword_label_index": (jobs.keyword_label_index, sql.KEYWORD_LABEL_INDEX),
     "vocabulary_label_index": (jobs.vocabulary_label_index, sql.VOCABULARY_LABEL_INDEX),
     "class_vectors": (jobs.class_vectors, sql.CLASS_VECTORS),
+    "presence_vectors": (jobs.presence_vectors, sql.PRESENCE_VECTORS),
+    "weighted_doc_vectors": (jobs.weighted_doc_vectors, sql.WEIGHTED_DOC_VECTORS),
+    "class_document_vector_pairs": (jobs.class_document_vector_pairs, sql.CLASS_DOCUMENT_VECTOR_PAIRS),
+    "document_keyword_similarity": (jobs.document_keyword_similarity, sql.DOCUMENT_KEYWORD_SIMILARITY),
+    "nearest_keyword": (jobs.nearest_keyword, sql.NEAREST_KEYWORD),
 }
 
 
