@@ -184,3 +184,20 @@ best AS (SELECT * FROM (
 SELECT b.content_index, b.keyword, b.cosine,
        EXISTS (SELECT 1 FROM mem m WHERE m.keyword = b.keyword AND m.content_index = b.content_index) AS linked
 FROM best b"""
+
+
+def _raw_text_top_terms() -> str:
+    from termscope.plans.annotation_sql import CHECKED
+    strings = """,
+strings AS (
+  SELECT d.content_index, coalesce(s.clean_tokens, '') AS clean_tokens
+  FROM doc_content d LEFT JOIN (
+    SELECT content_index, string_agg(normal, ' ' ORDER BY sentence_id, token_pos) AS clean_tokens
+    FROM clean GROUP BY content_index) s USING (content_index)),
+cur AS (SELECT content_index, clean_tokens FROM strings),"""
+    return (CHECKED + strings + MEMBERSHIP + "," + CORPUS + "," + TERMS + "," + _band("0.95") + TOP50
+            + " SELECT keyword, rank::INTEGER AS rank, token, tf, idf, tfidf FROM top")
+
+
+# Top 50 terms per keyword when every post's token string comes from annotating its text.
+RAW_TEXT_TOP_TERMS = _raw_text_top_terms()

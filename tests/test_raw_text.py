@@ -29,3 +29,9 @@ def test_raw_text_equals_scoring_of_annotated_strings(spark, data_root, tmp_path
      .withColumn("written_at", F.lit(datetime.datetime(2024, 1, 1)))
      .write.parquet(os.path.join(d, "doc_tokens.parquet")))
     assert_same(jobs.raw_text_top_terms(spark, src), sql.KEYWORD_TOP_TERMS, d)
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_raw_text_matches_sql(spark, data_root, name):
+    d = os.path.join(data_root, name)
+    assert_same(jobs.raw_text_top_terms(spark, d), sql.RAW_TEXT_TOP_TERMS, d)
