@@ -24,7 +24,10 @@ JOB_SETTINGS = {
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by spark.checkpoint.dir (or set on the context)."""
+    """The shared folder named by spark.checkpoint.dir (or set on the context).
+
+    Without one, a folder in the warehouse, which all executors share as well.
+    """
     jsc = spark.sparkContext
     root = jsc.getCheckpointDir()
     if not root:
@@ -32,9 +35,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a folder on shared storage "
-            "(for example with SparkContext.setCheckpointDir) before running jobs that write")
+        root = _join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
     if jsc.getCheckpointDir() is None:
         jsc.setCheckpointDir(root)
     return root
