@@ -117,28 +117,28 @@ def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return map_batches(joined.select("a", "b", "x", "y"), compare, "a binary, b binary")
 
 
-def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """node and component (its smallest node) of a graph with undirected links (a, b).
+def join_groups(groups: DataFrame, links: DataFrame, steps: int | None = None) -> DataFrame:
+    """Give linked nodes one group: groups (node, component) after following links (a, b).
 
-    Each round, a node takes the smallest component next to it, and then that
-    component's own one, so that distances halve. Stops when nothing changes.
+    In each step, a node takes the smallest component among its own and its
+    neighbours', or the one which that node was in. Ends after ``steps`` steps,
+    or else when nothing changes; all nodes that links connect then share their
+    smallest component. Nodes of one component are connected after any step.
     """
     both = links.unionByName(links.select(F.col("a").alias("b"), F.col("b").alias("a")))
-    both = both.where("a <> b").distinct().checkpoint()
-    touched = both.select(F.col("a").alias("node")).distinct()
-    state = touched.withColumn("component", F.col("node")).checkpoint()
-    while True:
-        near = (both.join(state, both["b"] == state["node"]).groupBy("a").agg(F.min("component").alias("near")))
-        hooked = (state.join(near, state["node"] == near["a"], "left")
-                  .select("node", F.least("component", F.coalesce("near", "component")).alias("component"),
-                          F.col("component").alias("old"))).checkpoint()
-        roots = hooked.select(F.col("node").alias("component"), F.col("component").alias("root"))
-        after = (hooked.join(roots, "component").select("node", F.col("root").alias("component"), "old")).checkpoint()
-        state = after.select("node", "component")
-        if after.where("component <> old").isEmpty():
+    while steps is None or steps > 0:
+        known = groups.select("node", "component")
+        near = (both.join(known.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("component").alias("near"))
+                .withColumnRenamed("a", "node"))
+        taken = known.join(near, "node", "left").withColumn("next", F.least("component", "near"))
+        roots = known.select(F.col("node").alias("next"), F.col("component").alias("root"))
+        groups = (taken.join(roots, "next").select("node", F.least("next", "root").alias("component"),
+                                                   F.col("component").alias("old"))).checkpoint()
+        if steps is not None:
+            steps -= 1
+        elif groups.where("component <> old").isEmpty():
             break
-    return (nodes.join(state, "node", "left")
-            .select("node", F.coalesce("component", "node").alias("component")))
+    return groups.select("node", "component")
 
 
 def near_copy_groups(documents: DataFrame, threshold: float = 0.8, width: int = 5, bands: int = BANDS,
@@ -184,6 +184,7 @@ def near_copy_groups(documents: DataFrame, threshold: float = 0.8, width: int =
         load = placed.agg(F.count(F.lit(1)).alias("rows"),
                           F.sum(((F.col("all") - F.col("within") / F.col("all")) / 2)).alias("pairs")).first()
         if not load["rows"]:
+            groups = join_groups(groups, links)
             break
         last = turn == rounds or load["pairs"] <= 4 * load["rows"]
         if last:
@@ -195,7 +196,7 @@ def near_copy_groups(documents: DataFrame, threshold: float = 0.8, width: int =
                      .select(F.least("node", "lead.node").alias("a"), F.greatest("node", "lead.node").alias("b")))
         found = _similar(pairs.distinct(), sets, threshold)
         links = links.unionByName(found).checkpoint()
-        groups = components(nodes, links).checkpoint()
+        groups = join_groups(groups, links, None if last else 2)
         if last:
             break
         turn += 1

@@ -90,7 +90,8 @@ class PieceEncoder:
 
         def emit(part: bytes) -> None:
             out.extend(part)
-            offsets.extend([at] * len(part))
+            same = source.startswith(part, at)  # kept characters are aligned byte by byte
+            offsets.extend(range(at, at + len(part)) if same else [at] * len(part))
 
         def step() -> tuple[int, bytes]:
             if mapped := self.map.longest_prefix(source, at):
