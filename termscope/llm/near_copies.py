@@ -171,6 +171,7 @@ def near_copy_groups(documents: DataFrame, threshold: float = 0.8, width: int =
     sets = _shingle_sets(texts.join(sources, "id", "left_semi").select("text"), width)
     sets = sets.dropDuplicates(["node"]).checkpoint()
     links = members.sparkSession.createDataFrame([], "a binary, b binary")
+    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     groups = nodes.withColumn("component", F.col("node"))
     turn = 0
     while True:
@@ -195,7 +196,7 @@ def near_copy_groups(documents: DataFrame, threshold: float = 0.8, width: int =
             pairs = (placed.join(lead, "bucket").where("component <> lead.component")
                      .select(F.least("node", "lead.node").alias("a"), F.greatest("node", "lead.node").alias("b")))
         found = _similar(pairs.distinct(), sets, threshold)
-        links = links.unionByName(found).checkpoint()
+        links = links.unionByName(found).coalesce(partitions).checkpoint()
         groups = join_groups(groups, links, None if last else 2)
         if last:
             break
