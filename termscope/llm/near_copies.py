@@ -22,7 +22,7 @@ from ..session import checkpoint_root
 from .tasks import map_batches, slices, texts_of
 from .words import mix, shingles, word_hashes
 
-BANDS, ROWS = 25, 5
+BANDS, ROWS = 50, 10
 _FIRST = np.uint64((1 << 64) - 1)
 
 
