@@ -84,7 +84,7 @@ def sentences(docs: DataFrame, abbreviations: Sequence[str] = ()) -> DataFrame:
 def _merge_abbreviations(pieces: DataFrame, abbreviations: Sequence[str]) -> DataFrame:
     import re
     alts = "|".join(re.escape(a) for a in abbreviations)
-    flagged = pieces.withColumn("_abbrev", trim_ws("_piece").rlike(rf"(^|[^\p{{L}}])(?:{alts})\.$"))
+    flagged = pieces.withColumn("_abbrev", trim_ws("_piece").rlike(rf"(?:{alts})\.$"))
     return merge_flagged_pieces(flagged)
 
 

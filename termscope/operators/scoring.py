@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from termscope.functions.text import rank_key
 from termscope.operators.linking import current_tokens, thread_keywords, thread_term_counts
 from termscope.operators.skew import hot_key_join, hot_key_values
+from termscope.sources.tables import bounded_broadcast
 
 DEFAULT_LO = 0.05
 DEFAULT_HI = 0.95
@@ -111,8 +112,12 @@ def inverse_class_frequency(freq: DataFrame, k: Column, lo: float = DEFAULT_LO,
 
 
 def term_frequency(term_counts: DataFrame, totals: DataFrame) -> DataFrame:
-    """keyword, token, n, total, tf = n / total (no band)."""
-    return (term_counts.join(totals, "keyword")
+    """keyword, token, n, total, tf = n / total (no band).
+
+    Totals hold one row per keyword and are broadcast after a check of their
+    size, which leaves the counts where they are.
+    """
+    return (term_counts.join(bounded_broadcast(totals), "keyword")
             .select("keyword", "token", "n", "total", (F.col("n") / F.col("total")).alias("tf")))
 
 
@@ -158,17 +163,16 @@ def ranked_scores(scores: DataFrame) -> DataFrame:
 def global_positions(df: DataFrame, order: list[Column]) -> DataFrame:
     """Add a 1-based position in the given total order, computed in parallel.
 
-    zipWithIndex-style numbering on a range-partitioned sort: partition sizes
-    are counted (one small row per partition) and turned into offsets.
+    The sorted rows are saved once with their partition and place in it, so that
+    partition sizes (one small row each) and places come from the same sort.
     """
-    sorted_df = df.sort(*order).withColumn("_pid", F.spark_partition_id())
-    w_local = Window.partitionBy("_pid").orderBy(*order)
-    local = sorted_df.withColumn("_local", F.row_number().over(w_local))
-    sizes = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select("_pid", (F.sum("_size").over(Window.orderBy("_pid")) - F.col("_size")).alias("_offset"))
-    return (local.join(F.broadcast(offsets), "_pid")
-            .withColumn("position", (F.col("_offset") + F.col("_local")).cast("long"))
-            .drop("_pid", "_local", "_offset"))
+    placed = df.sort(*order).withColumn("_place", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright("_place", 33)
+    sizes = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select("_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_offset"))
+    position = F.col("_offset") + F.col("_place").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    return (placed.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+            .withColumn("position", position.cast("long")).drop("_part", "_place", "_offset"))
 
 
 def top_lists(scores: DataFrame, k: int) -> DataFrame:

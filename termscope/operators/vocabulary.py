@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termscope.operators.scoring import global_positions
+
 
 def list_overlap(top: DataFrame) -> DataFrame:
     """Per token: the number of keyword lists holding it."""
@@ -60,17 +62,11 @@ def list_jaccard(top: DataFrame) -> DataFrame:
                     (F.col("n_shared") / (F.col("_na") + F.col("_nb") - F.col("n_shared"))).alias("jaccard")))
 
 
-def label_index(values: DataFrame, col: str, buckets: int = 64) -> DataFrame:
+def label_index(values: DataFrame, col: str) -> DataFrame:
     """Number the distinct values of col densely from 0 in code-point order.
 
-    Values are range-partitioned so that no single task sees them all: each
-    range partition numbers its own values, and the per-partition counts (one
-    row per partition) give the offsets.
+    Values are sorted over range partitions, so that no single task sees them
+    all, and numbered by position.
     """
     distinct = values.select(col).where(F.col(col).isNotNull()).distinct()
-    ranged = distinct.repartitionByRange(buckets, col).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(col)))
-    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select("_pid", (F.sum("_size").over(Window.orderBy("_pid")) - F.col("_size")).alias("_offset"))
-    return (local.join(F.broadcast(offsets), "_pid")
-            .select(col, (F.col("_offset") + F.col("_local") - 1).cast("long").alias("idx")))
+    return global_positions(distinct, [F.col(col)]).select(col, (F.col("position") - 1).alias("idx"))

@@ -79,9 +79,9 @@ def document_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.document_spans(Tables(spark, tables_dir).doc_content)
 
 
-def sentence_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sentences of every post with their offsets."""
-    return Annotator(Tables(spark, tables_dir)).sentences()
+def sentence_split(spark: SparkSession, tables_dir: str, abbreviations: Sequence[str] = ()) -> DataFrame:
+    """Sentences of every post with their offsets; none ends after an abbreviation and its full stop."""
+    return Annotator(Tables(spark, tables_dir), abbreviations=abbreviations).sentences()
 
 
 def tokenize_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -122,10 +122,11 @@ def class_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.class_frequency(cc.term_counts).select("token", "j", cc.class_count().alias("k"))
 
 
-def inverse_class_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Terms inside the 5%-95% class band with their base-10 idf."""
+def inverse_class_frequency(spark: SparkSession, tables_dir: str, lo: float = scoring.DEFAULT_LO,
+                            hi: float = scoring.DEFAULT_HI) -> DataFrame:
+    """Terms inside the class band (5%-95% by default) with their base-10 idf."""
     cc = ScoringInputs(spark, tables_dir).counts()
-    return scoring.inverse_class_frequency(scoring.class_frequency(cc.term_counts), cc.class_count())
+    return scoring.inverse_class_frequency(scoring.class_frequency(cc.term_counts), cc.class_count(), lo, hi)
 
 
 def class_term_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,9 +135,10 @@ def class_term_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.term_frequency(cc.term_counts, cc.totals)
 
 
-def class_tfidf_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Class TF-IDF with the 5%-95% band."""
-    return ScoringInputs(spark, tables_dir).scores()
+def class_tfidf_scores(spark: SparkSession, tables_dir: str, lo: float = scoring.DEFAULT_LO,
+                       hi: float = scoring.DEFAULT_HI, K: int | None = None) -> DataFrame:
+    """Class TF-IDF with the 5%-95% band by default; K replaces the number of classes found."""
+    return scoring.class_tfidf(ScoringInputs(spark, tables_dir).counts(), lo, hi, K)
 
 
 def class_tfidf_band80(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,8 +228,8 @@ def union_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vocabulary.union_vocabulary(top_terms(spark, tables_dir))
 
 
-def shared_vocabulary(spark: SparkSession, tables_dir: str, min_classes: int | None = 2) -> DataFrame:
-    """Terms in at least min_classes top-50 lists (None: in every class's list)."""
+def shared_vocabulary(spark: SparkSession, tables_dir: str, min_classes: int | None = None) -> DataFrame:
+    """Terms in at least min_classes top-50 lists; by default, as many as there are classes."""
     s = ScoringInputs(spark, tables_dir)
     top = _top_table(s.scores(), scoring.TOP_K)
     m = s.counts().class_count() if min_classes is None else min_classes

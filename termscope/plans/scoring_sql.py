@@ -105,7 +105,7 @@ KEYWORD_TOP_TERMS = BASE + TOP50 + " SELECT keyword, rank::INTEGER AS rank, toke
 TOP_LIST_OVERLAP = BASE + TOP50 + " SELECT token, count(*) AS n_classes FROM top GROUP BY token"
 UNION_VOCABULARY = BASE + TOP50 + " SELECT DISTINCT token FROM top"
 SHARED_VOCABULARY = BASE + TOP50 + """
-SELECT token, count(*) AS n_classes FROM top GROUP BY token HAVING count(*) >= 2"""
+SELECT token, count(*) AS n_classes FROM top GROUP BY token HAVING count(*) >= (SELECT max(k) FROM kk)"""
 TOP_LIST_JACCARD = BASE + TOP50 + """,
 sz AS (SELECT keyword, count(*) AS n FROM top GROUP BY keyword),
 pr AS (SELECT a.keyword AS keyword_a, b.keyword AS keyword_b, count(*) AS n_shared

@@ -57,6 +57,12 @@ def _join(root: str, *parts: str) -> str:
     return os.path.join(root, *parts)
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists in the storage it names."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def apply_job_settings(spark: SparkSession) -> None:
     for k, v in JOB_SETTINGS.items():
         spark.conf.set(k, v)

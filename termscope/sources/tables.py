@@ -206,18 +206,21 @@ def lexicon_lookup(sentiment_lexicon: DataFrame) -> DataFrame:
                  F.avg("subjectivity").alias("subjectivity")))
 
 
-# Largest dictionary (in rows) that is broadcast to every task.
-MAX_BROADCAST_ROWS = 5_000_000
-_bounded: dict[int, bool] = {}
+# Largest dictionary, in bytes of its rows as text, that is broadcast to every task.
+MAX_BROADCAST_BYTES = 256 << 20
+_bounded: dict[tuple, bool] = {}
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a dictionary for broadcast after checking that it has at most max_rows rows.
+def bounded_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark a dictionary for broadcast after measuring that it holds at most max_bytes.
 
-    The row count is taken once per distinct plan. A dictionary over the bound
-    is joined with a shuffle instead, so a larger dictionary stays correct.
+    It is measured once for its plan and the present size of its inputs, so a
+    table that has grown is measured again. A larger dictionary is joined with a
+    shuffle instead and stays correct.
     """
-    key = df.semanticHash()
+    inputs = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    key = (df.semanticHash(), inputs, max_bytes)
     if key not in _bounded:
-        _bounded[key] = df.limit(max_rows + 1).count() <= max_rows
+        size = df.agg(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0] or 0
+        _bounded[key] = size <= max_bytes
     return F.broadcast(df) if _bounded[key] else df
