@@ -123,6 +123,7 @@ def in_descending_order(documents: DataFrame, id_column: str, text_column: str)
 
     whole = above(constant([g[-1] for g in groups[:-1]], "array<bigint>"))
     bucket = whole * step + above(F.get(constant(groups, "array<array<bigint>>"), whole))
+    bucket = F.least(bucket, F.lit(len(cuts)))  # the last group of cuts may be shorter
     placed = F.when(F.col("id").isNull(), F.lit(len(cuts))).otherwise(bucket).cast("int")
     tops = {r["bucket"]: r["top"] for r in ids.groupBy(placed.alias("bucket")).agg(F.max("id").alias("top")).collect()}
     used = sorted(tops)

@@ -107,6 +107,14 @@ def test_fingerprints_estimate_generalized_jaccard():
     assert (fingerprints([a, b, "???"])[0] == fingerprints([a])[0]).all()
 
 
+@pytest.mark.parametrize("parts", [2, 6, 8, 12])
+def test_successors_across_ranges(spark, parts):
+    texts = {3 * k: f"word{k} " * (k % 7 + 1) for k in range(300)}
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(parts)
+    found = {r.doc_id: r.edited_sha256 for r in fingerprint_edits(df, samples=4).collect()}
+    assert found == {k: hashlib.sha256(edited(t, texts[(k - 3) % 900]).encode()).hexdigest() for k, t in texts.items()}
+
+
 def test_edits_use_the_next_document(odd_documents):
     rows = fingerprint_edits(odd_documents).collect()
     texts = {r.doc_id: r.text or "" for r in odd_documents.collect()}
