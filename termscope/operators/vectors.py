@@ -3,6 +3,10 @@
 Vectors are maps from term to weight; absent terms are 0. Dense vectors would
 be as wide as the scored vocabulary, and a class vector repeated per document
 would multiply that width by the corpus size.
+
+Functions that pair documents with keywords take pairs (keyword,
+content_index) and tokens (content_index, clean_tokens; one row per document)
+apart, so that a document's text is split once and never copied per keyword.
 """
 
 from __future__ import annotations
@@ -27,64 +31,72 @@ def class_vectors(scores: DataFrame) -> DataFrame:
                  F.sqrt(F.sum(F.col("tfidf") * F.col("tfidf"))).alias("norm")))
 
 
-def document_terms(token_strings: DataFrame) -> DataFrame:
+def document_terms(tokens: DataFrame) -> DataFrame:
     """Distinct terms per document: content_index, token."""
-    return (token_strings.select("content_index", F.explode(F.array_distinct(terms("clean_tokens"))).alias("token")))
+    return tokens.select("content_index", F.explode(F.array_distinct(terms("clean_tokens"))).alias("token"))
 
 
-def presence_maps(token_strings: DataFrame, scores: DataFrame) -> DataFrame:
-    """Per document: map of its distinct terms in the scored vocabulary to 1.0, and their number.
+def join_on_term(doc_terms: DataFrame, table: DataFrame) -> DataFrame:
+    """Inner join of document terms to a table derived from the scores, on token.
 
-    Computed once per document, before documents are paired with keywords.
+    The table is broadcast if its size allows, which keeps a document's rows
+    together for later aggregates. Otherwise terms found in very many documents
+    are spread over several tasks.
     """
-    vocab = scores.select("token").distinct()
-    hits = document_terms(token_strings).join(vocab, "token", "left_semi")
+    small = bounded_broadcast(table)
+    if small is not table:
+        return doc_terms.join(small, "token")
+    return hot_key_join(doc_terms, table, "token", spread=["content_index"])
+
+
+def presence_maps(tokens: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per document: map of its distinct terms in the scored vocabulary to 1.0, and their number."""
+    hits = join_on_term(document_terms(tokens), scores.select("token").distinct())
     return (hits.groupBy("content_index")
             .agg(F.map_from_entries(F.collect_list(F.struct("token", F.lit(1.0).alias("w")))).alias("vec"),
                  F.count(F.lit(1)).alias("n_terms")))
 
 
-def presence_vectors(corpus: DataFrame, scores: DataFrame) -> DataFrame:
-    """keyword, content_index, vec: presence map per class-corpus pair (empty when none)."""
-    maps = presence_maps(corpus.select("content_index", "clean_tokens").dropDuplicates(["content_index"]), scores)
-    return (corpus.select("keyword", "content_index")
-            .join(maps.select("content_index", "vec"), "content_index", "left")
+def presence_vectors(pairs: DataFrame, tokens: DataFrame, scores: DataFrame) -> DataFrame:
+    """keyword, content_index, vec: presence map per pair (empty when none)."""
+    return (pairs.join(presence_maps(tokens, scores).select("content_index", "vec"), "content_index", "left")
             .select("keyword", "content_index", F.coalesce("vec", empty_map()).alias("vec")))
 
 
-def keyword_term_hits(corpus: DataFrame, scores: DataFrame) -> DataFrame:
-    """keyword, content_index, token, tfidf for each distinct document term scored in its keyword."""
-    doc_terms = document_terms(corpus.select("content_index", "clean_tokens").dropDuplicates(["content_index"]))
-    pairs_terms = corpus.select("keyword", "content_index").join(doc_terms, "content_index")
-    return pairs_terms.join(scores.select("keyword", "token", "tfidf"), ["keyword", "token"])
+def keyword_term_hits(pairs: DataFrame, tokens: DataFrame, scores: DataFrame) -> DataFrame:
+    """keyword, content_index, token, tfidf for each distinct document term scored in its keyword.
 
+    Terms outside the scored vocabulary go before documents meet their keywords.
+    """
+    scored_terms = join_on_term(document_terms(tokens), scores.select("token").distinct())
+    paired = pairs.select("keyword", "content_index").join(scored_terms, "content_index")
+    return paired.join(bounded_broadcast(scores.select("keyword", "token", "tfidf")), ["keyword", "token"])
 
-def weighted_doc_vectors(corpus: DataFrame, scores: DataFrame) -> DataFrame:
+
+def weighted_doc_vectors(pairs: DataFrame, tokens: DataFrame, scores: DataFrame) -> DataFrame:
     """keyword, content_index, vec: each distinct document term scored in its keyword -> tfidf."""
-    hits = keyword_term_hits(corpus, scores)
-    maps = (hits.groupBy("keyword", "content_index")
+    maps = (keyword_term_hits(pairs, tokens, scores).groupBy("keyword", "content_index")
             .agg(F.map_from_entries(F.collect_list(F.struct("token", "tfidf"))).alias("vec")))
-    return (corpus.select("keyword", "content_index")
-            .join(maps, ["keyword", "content_index"], "left")
+    return (pairs.join(maps, ["keyword", "content_index"], "left")
             .select("keyword", "content_index", F.coalesce("vec", empty_map()).alias("vec")))
 
 
-def class_document_pairs(corpus: DataFrame, scores: DataFrame) -> DataFrame:
-    """keyword, content_index, class_vec, doc_vec for every class-corpus pair."""
-    docs = weighted_doc_vectors(corpus, scores).withColumnRenamed("vec", "doc_vec")
+def class_document_pairs(pairs: DataFrame, tokens: DataFrame, scores: DataFrame) -> DataFrame:
+    """keyword, content_index, class_vec, doc_vec for every pair."""
+    docs = weighted_doc_vectors(pairs, tokens, scores).withColumnRenamed("vec", "doc_vec")
     cv = class_vectors(scores).select("keyword", F.col("vec").alias("class_vec"))
-    joined = hot_key_join(docs, cv, "keyword", spread=["content_index"], how="left", hot=hot_keywords(corpus))
+    joined = hot_key_join(docs, cv, "keyword", spread=["content_index"], how="left",
+                          hot=hot_key_values(pairs, "keyword"))
     return joined.select("keyword", "content_index", F.coalesce("class_vec", empty_map()).alias("class_vec"), "doc_vec")
 
 
-def document_similarity(corpus: DataFrame, scores: DataFrame) -> DataFrame:
+def document_similarity(pairs: DataFrame, tokens: DataFrame, scores: DataFrame) -> DataFrame:
     """keyword, content_index, n_terms, cosine of the presence vector and the class vector."""
-    maps = presence_maps(corpus.select("content_index", "clean_tokens").dropDuplicates(["content_index"]), scores)
-    dots = (keyword_term_hits(corpus, scores).groupBy("keyword", "content_index")
+    maps = presence_maps(tokens, scores)
+    dots = (keyword_term_hits(pairs, tokens, scores).groupBy("keyword", "content_index")
             .agg(F.sum("tfidf").alias("_dot")))
     norms = class_vectors(scores).select("keyword", "norm")
-    base = (corpus.select("keyword", "content_index")
-            .join(maps.select("content_index", "n_terms"), "content_index", "left")
+    base = (pairs.join(maps.select("content_index", "n_terms"), "content_index", "left")
             .join(dots, ["keyword", "content_index"], "left"))
     withnorm = base.join(bounded_broadcast(norms), "keyword", "left")
     n = F.coalesce(F.col("n_terms"), F.lit(0)).cast("long")
@@ -93,27 +105,19 @@ def document_similarity(corpus: DataFrame, scores: DataFrame) -> DataFrame:
     return withnorm.select("keyword", "content_index", n.alias("n_terms"), cos.alias("cosine"))
 
 
-def hot_keywords(corpus: DataFrame) -> list:
-    """Keywords holding a large share of the class-corpus pairs."""
-    return hot_key_values(corpus.select("keyword"), "keyword")
-
-
-def nearest_keyword(current: DataFrame, scores: DataFrame, membership: DataFrame,
-                    hot_terms: list | None = None) -> DataFrame:
+def nearest_keyword(tokens: DataFrame, scores: DataFrame, membership: DataFrame) -> DataFrame:
     """Best-matching keyword per tokenized document with a scored term.
 
     Only keywords sharing a term with the document can have a positive cosine,
     so candidates come from joining the document's terms to the scores on the
-    term; no document is paired with every keyword. hot_terms lists the terms
-    found in very many documents, whose rows are spread over several tasks.
+    term; no document is paired with every keyword. While the scores can be
+    broadcast, a document's candidates are made and summed in its own task.
     """
-    maps = presence_maps(current.select("content_index", "clean_tokens"), scores)
-    vocab_terms = document_terms(current.select("content_index", "clean_tokens"))
+    doc_terms = document_terms(tokens)
     norms = class_vectors(scores).select("keyword", "norm")
-    hits = hot_key_join(vocab_terms, scores.select("token", "keyword", "tfidf"), "token",
-                        spread=["content_index"], hot=hot_terms)
-    dots = hits.groupBy("content_index", "keyword").agg(F.sum("tfidf").alias("_dot"))
-    cand = (dots.join(maps.select("content_index", "n_terms"), "content_index")
+    dots = (join_on_term(doc_terms, scores.select("token", "keyword", "tfidf"))
+            .groupBy("content_index", "keyword").agg(F.sum("tfidf").alias("_dot")))
+    cand = (dots.join(presence_maps(tokens, scores).select("content_index", "n_terms"), "content_index")
             .join(bounded_broadcast(norms), "keyword")
             .withColumn("cosine", F.col("_dot") / (F.sqrt(F.col("n_terms").cast("double")) * F.col("norm"))))
     best = (cand.groupBy("content_index")

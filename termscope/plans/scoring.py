@@ -50,6 +50,10 @@ class ScoringInputs:
     def corpus(self) -> DataFrame:
         return linking.class_corpus(self.membership(), self.current())
 
+    def corpus_pairs(self) -> DataFrame:
+        """The keyword and document of each class corpus row, without its text."""
+        return self.corpus().select("keyword", "content_index")
+
     def counts(self) -> scoring.ClassCounts:
         """Class term counts, computed once per job and saved (see ClassCounts.materialized)."""
         if self._counts is None:
@@ -281,37 +285,31 @@ def class_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def presence_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Binary vector over the scored vocabulary for each class-document pair."""
     s = ScoringInputs(spark, tables_dir)
-    return vectors.presence_vectors(s.corpus(), s.scores())
+    return vectors.presence_vectors(s.corpus_pairs(), s.current(), s.scores())
 
 
 def weighted_doc_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document term weighted by its class's score."""
     s = ScoringInputs(spark, tables_dir)
-    return vectors.weighted_doc_vectors(s.corpus(), s.scores())
+    return vectors.weighted_doc_vectors(s.corpus_pairs(), s.current(), s.scores())
 
 
 def class_document_vector_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Document vector paired with its keyword's class vector."""
     s = ScoringInputs(spark, tables_dir)
-    return vectors.class_document_pairs(s.corpus(), s.scores())
+    return vectors.class_document_pairs(s.corpus_pairs(), s.current(), s.scores())
 
 
 def document_keyword_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cosine of each linked document with its keyword's class vector."""
     s = ScoringInputs(spark, tables_dir)
-    return vectors.document_similarity(s.corpus(), s.scores())
+    return vectors.document_similarity(s.corpus_pairs(), s.current(), s.scores())
 
 
 def nearest_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most similar keyword for every tokenized document, linked or not."""
     s = ScoringInputs(spark, tables_dir)
-    return vectors.nearest_keyword(s.current(), s.scores(), s.membership(), hot_terms=hot_terms(s.counts()))
-
-
-def hot_terms(cc: scoring.ClassCounts) -> list:
-    """Terms with a large share of all occurrences, from the saved class counts."""
-    from termscope.operators.skew import hot_key_values
-    return hot_key_values(cc.term_counts, "token", weight="n")
+    return vectors.nearest_keyword(s.current(), s.scores(), s.membership())
 
 
 # ---------------------------------------------------------------- raw text
