@@ -23,6 +23,8 @@ from .tasks import map_batches, slices, texts_of
 from .words import mix, shingles, word_hashes
 
 BANDS, ROWS = 50, 10
+# A bucket is large if it holds more pairs per text that lie in different groups.
+PAIRS_PER_TEXT = 4
 _FIRST = np.uint64((1 << 64) - 1)
 
 
@@ -96,6 +98,12 @@ def _shingle_sets(df: DataFrame, width: int) -> DataFrame:
     return map_batches(df, find, "node binary, shingles binary")
 
 
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) with the shingles of both: x of a, y of b."""
+    return (pairs.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
+            .join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a").select("a", "b", "x", "y"))
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) whose shingle sets have at least the Jaccard similarity threshold."""
     def compare(batches):
@@ -112,9 +120,52 @@ def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
                 keep.append(common >= threshold * (len(both) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    joined = (pairs.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
-              .join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a"))
-    return map_batches(joined.select("a", "b", "x", "y"), compare, "a binary, b binary")
+    return map_batches(_with_sets(pairs, sets), compare, "a binary, b binary")
+
+
+def _beside_leads(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Each node b next to its lead a: whether they are similar, b's size, its reach and its shingles that a lacks.
+
+    Two texts whose common shingles all lie in the lead can only be similar if
+    neither is larger than the other's reach.
+    """
+    def compare(batches):
+        for batch in slices(batches, 1024):
+            similar, size, reach, outside = [], [], [], []
+            for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist()):
+                x, y = np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4")
+                at = np.minimum(np.searchsorted(x, y), len(x) - 1)
+                rest = y[x[at] != y]
+                common = len(y) - len(rest)
+                similar.append(common >= threshold * (len(x) + len(rest)))
+                size.append(len(y))
+                reach.append(int(common * (1 + threshold) / threshold + 1e-6) - len(y))
+                outside.append(rest.view("<i4"))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("a"), batch.column("b"), pa.array(similar, pa.bool_()), pa.array(size, pa.int32()),
+                 pa.array(reach, pa.int32()), pa.array(outside, pa.list_(pa.int32()))],
+                ["a", "b", "similar", "size", "reach", "outside"])
+
+    return map_batches(_with_sets(pairs, sets), compare,
+                       "a binary, b binary, similar boolean, size int, reach int, outside array<int>")
+
+
+def _narrower_buckets(beside: DataFrame) -> DataFrame:
+    """Buckets (bucket, node) that hold every similar pair of nodes which had one lead and are not both similar to it.
+
+    If a node is not similar to the lead, a text similar to that node shares a
+    shingle with it that the lead lacks, or is smaller than the lead. So there is
+    one bucket per lead and lacking shingle, and one per lead for nodes whose
+    sizes leave the second case open. The lead itself is in none of them.
+    """
+    by_shingle = beside.select("a", "b", F.explode("outside").alias("shingle")).select(
+        F.xxhash64("a", "shingle").alias("bucket"), F.col("b").alias("node"))
+    sizes = beside.groupBy("a").agg(F.min("size").alias("smallest"),
+                                    F.max(F.when(~F.col("similar"), F.col("reach"))).alias("farthest"))
+    by_size = (beside.select("a", "b", "similar", "size", "reach").join(sizes, "a")
+               .where("reach >= smallest AND farthest IS NOT NULL AND (NOT similar OR size <= farthest)")
+               .select(F.xxhash64("a").alias("bucket"), F.col("b").alias("node")))
+    return by_shingle.unionByName(by_size)
 
 
 def join_groups(groups: DataFrame, links: DataFrame, steps: int | None = None) -> DataFrame:
@@ -142,7 +193,7 @@ def join_groups(groups: DataFrame, links: DataFrame, steps: int | None = None) -
 
 
 def near_copy_groups(documents: DataFrame, threshold: float = 0.8, width: int = 5, bands: int = BANDS,
-                     rows: int = ROWS, rounds: int = 4, id_column: str = "doc_id",
+                     rows: int = ROWS, rounds: int = 2, id_column: str = "doc_id",
                      text_column: str = "text") -> DataFrame:
     """doc_id, class_id (the smallest doc_id of its group of near copies) and text_id, a row per input row.
 
@@ -152,10 +203,11 @@ def near_copy_groups(documents: DataFrame, threshold: float = 0.8, width: int =
     texts without words are never copies. Rows without an id are left out; rows
     that repeat an id fall in one group if their texts do.
 
-    Copies with the same words are one node. In each band, nodes are first
-    compared with one of them, chosen anew in each of at most ``rounds`` rounds,
-    which joins large groups at linear cost. Nodes that share a band and still lie in different groups
-    are then compared with each other, so no candidate link is left out.
+    Copies with the same words are one node. Nodes of a small bucket that lie in
+    different groups are compared with each other. In a large one, all are
+    first compared with one lead, a text that shares many buckets with others;
+    its members then move to narrower buckets, which leave out only pairs that
+    cannot be similar. After ``rounds`` such rounds, all buckets count as small.
     """
     checkpoint_root(documents.sparkSession)
     texts = documents.select(F.col(f"`{id_column}`").cast("long").alias("id"),
@@ -173,34 +225,26 @@ def near_copy_groups(documents: DataFrame, threshold: float = 0.8, width: int =
     links = members.sparkSession.createDataFrame([], "a binary, b binary")
     partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     groups = nodes.withColumn("component", F.col("node"))
-    turn = 0
-    while True:
+    for turn in range(rounds + 1):
         placed = members.join(groups, "node")
         per_group = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
         open_buckets = (per_group.groupBy("bucket")
                         .agg(F.count(F.lit(1)).alias("groups"), F.sum("n").alias("all"),
                              F.sum(F.col("n") * F.col("n")).alias("within"))
-                        .where("groups > 1"))
+                        .where("groups > 1")
+                        .select("bucket", "all", ((F.col("all") - F.col("within") / F.col("all")) / 2
+                                                  > PAIRS_PER_TEXT).alias("large")))
         placed = placed.join(open_buckets, "bucket").checkpoint()
-        load = placed.agg(F.count(F.lit(1)).alias("rows"),
-                          F.sum(((F.col("all") - F.col("within") / F.col("all")) / 2)).alias("pairs")).first()
-        if not load["rows"]:
-            groups = join_groups(groups, links)
+        large = placed.where("large")
+        if turn == rounds or large.isEmpty():
             break
-        last = turn == rounds or load["pairs"] <= 4 * load["rows"]
-        if last:
-            pairs = _pairs_between_groups(placed)
-        else:
-            lead = placed.groupBy("bucket").agg(
-                F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "component")).alias("lead"))
-            pairs = (placed.join(lead, "bucket").where("component <> lead.component")
-                     .select(F.least("node", "lead.node").alias("a"), F.greatest("node", "lead.node").alias("b")))
-        found = _similar(pairs.distinct(), sets, threshold)
-        links = links.unionByName(found).coalesce(partitions).checkpoint()
-        groups = join_groups(groups, links, None if last else 2)
-        if last:
-            break
-        turn += 1
+        beside = _beside_leads(_leads(large), sets, threshold).checkpoint()
+        links = links.unionByName(beside.where("similar AND a <> b").select("a", "b")).coalesce(partitions).checkpoint()
+        groups = join_groups(groups, links, 2)
+        members = (placed.where("NOT large").select("bucket", "node")
+                   .unionByName(_narrower_buckets(beside)))
+    found = _similar(_pairs_between_groups(placed).distinct(), sets, threshold)
+    groups = join_groups(groups, links.unionByName(found).coalesce(partitions).checkpoint())
     keyed = named.select("node", "text_id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = keyed.groupBy("component").agg(F.min("text_id").alias("class_id"))
     keyed = keyed.join(smallest, "component").select("node", "text_id", "class_id")
@@ -209,6 +253,21 @@ def near_copy_groups(documents: DataFrame, threshold: float = 0.8, width: int =
                     F.coalesce("text_id", "id").alias("text_id")))
 
 
+def _leads(placed: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each node b with the lead a of each of its buckets.
+
+    A bucket's lead is the node that shares most buckets with others, among its
+    members and those they meet elsewhere. So a family of texts has few leads,
+    also in buckets that its original is not in.
+    """
+    rows = placed.select("bucket", "node")
+    best = placed.groupBy("node").agg(F.sum("all").alias("shared")).select("node", F.struct("shared", "node").alias("lead"))
+    inside = rows.join(best, "node").groupBy("bucket").agg(F.max("lead").alias("lead"))
+    met = rows.join(inside, "bucket").groupBy("node").agg(F.max("lead").alias("lead"))
+    lead = rows.join(met, "node").groupBy("bucket").agg(F.max("lead").alias("lead"))
+    return rows.join(lead, "bucket").select(F.col("lead.node").alias("a"), F.col("node").alias("b")).distinct()
+
+
 def _pairs_between_groups(placed: DataFrame) -> DataFrame:
     """Pairs (a, b) of nodes that share a bucket but not a group."""
     sides = placed.select("bucket", "component").distinct()

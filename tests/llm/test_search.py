@@ -85,6 +85,25 @@ def test_near_copies(spark, rounds):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(found.values()))
 
 
+def test_near_copies_at_the_edge_of_a_large_group(spark):
+    """Texts too far from the original may still be like each other, or like a shortened text."""
+    rng = random.Random(5)
+    base, texts = _words(rng, 150), {}
+    texts[0] = " ".join(base)
+    for k in range(1, 120, 2):
+        own = list(base)
+        for _ in range(rng.randrange(9)):
+            own[rng.randrange(len(own))] = _words(rng, 1)[0]
+        own = own[:150 - rng.choice([0, 0, 10, 25, 40])]
+        texts[k] = " ".join(own)
+        own[rng.randrange(len(own))] = "edit"
+        texts[k + 1] = " ".join(own)
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_copy_groups(df).collect()}
+    assert found == _groups(texts)
+    assert len(set(found.values())) > 5
+
+
 def test_near_copies_of_odd_rows(odd_documents):
     rows = near_copy_groups(odd_documents).collect()
     assert len(rows) == odd_documents.where("doc_id IS NOT NULL").count()
