@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
-
+from .near_copies import near_copy_groups
 
 # Removed lines that are sent to every task; beyond this number the pages are joined with a shuffle.
 BROADCAST_LINES = 1_000_000
@@ -17,19 +17,27 @@ def boilerplate_lines(documents: DataFrame, max_ratio: float = 0.05, min_pages:
     """host, line_hash, pages and ratio of the lines that more than max_ratio of a host's pages carry.
 
     A line counts once per page, without white space around it; blank lines
-    don't count. Pages of a host with the same text count as one, so that copied
-    articles don't make their own lines boilerplate. Lines on fewer than
-    min_pages pages of the host are never boilerplate, which protects small
-    hosts. Rows without a host form one host.
+    don't count. Pages of a host that are near copies of each other count as
+    one, so that copied and edited articles don't make their own lines
+    boilerplate. So do pages that hold little besides the same lines: these lines
+    are found by the host's other pages. Lines on fewer than min_pages pages of
+    the host are never boilerplate, which protects small hosts. Rows without a
+    host form one host.
     """
     pages = (documents.select(F.col(f"`{host_column}`").cast("string").alias("host"),
                               F.coalesce(F.col(f"`{text_column}`"), F.lit("")).alias("text"))
              .select("host", F.xxhash64("text").alias("page"), F.array_distinct(line_hashes("text")).alias("lines"))
              .dropDuplicates(["host", "page"]))
-    totals = pages.groupBy("host").agg(F.count(F.lit(1)).alias("total"))
-    lines = (pages.select("host", F.explode("lines").alias("line_hash"))
+    texts = documents.select(F.coalesce(F.col(f"`{text_column}`"), F.lit("")).alias("text"))
+    groups = (near_copy_groups(texts.select(F.xxhash64("text").alias("page"), "text"), id_column="page")
+              .select(F.col("doc_id").alias("page"), F.col("class_id").alias("group"))
+              .dropDuplicates(["page"]).checkpoint())
+    pages = pages.join(groups, "page")
+    totals = pages.groupBy("host").agg(F.countDistinct("group").alias("total"))
+    lines = (pages.select("host", "group", F.explode("lines").alias("line_hash"))
              .where("line_hash IS NOT NULL")
-             .groupBy("host", "line_hash").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= min_pages))
+             .groupBy("host", "line_hash").agg(F.countDistinct("group").alias("pages"))
+             .where(F.col("pages") >= min_pages))
     ratio = F.col("pages") / F.col("total")
     same = F.col("l.host").eqNullSafe(F.col("t.host"))
     return (lines.alias("l").join(totals.alias("t"), same).withColumn("ratio", ratio)

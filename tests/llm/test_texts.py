@@ -72,6 +72,19 @@ def test_boilerplate_only_pages_become_empty(spark):
     assert found[1] == ("", 2) and found[5] == ("text 5", 1)
 
 
+def test_edited_copies_keep_their_article(spark):
+    article = [" ".join(f"a{n}x{i}" for i in range(12)) for n in range(30)]
+    texts = {}
+    for k in range(40):
+        own = list(article)
+        own[k % 30] += f" edit{k}"
+        texts[k] = [*own, "footer of the site"]
+    texts |= {k: [" ".join(f"w{k}x{i}" for i in range(30)), "footer of the site"] for k in range(100, 130)}
+    df = spark.createDataFrame([(k, "\n".join(t), "a") for k, t in texts.items()], "doc_id long, text string, source string")
+    found = {r.doc_id: r.text for r in site_lines.drop_boilerplate(df).collect()}
+    assert found == {k: "\n".join(t[:-1]) for k, t in texts.items()}
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var a="</p><p>x";</script></head><body>
 <nav><ul><li><a href="/a">Home</a><li><a href="/b">News</a></ul></nav><!-- <p>hidden</p> -->
 <div class="ad">Buy now</div><article><h1>Title &amp; more</h1><p>First <b>bold</b>\n part.<br>Next&nbsp;line<p>Second &#233;&lt;b&gt;.
