@@ -12,7 +12,7 @@ from .near_copies import near_copy_groups
 BROADCAST_LINES = 1_000_000
 
 
-def boilerplate_lines(documents: DataFrame, max_ratio: float = 0.05, min_pages: int = 5,
+def boilerplate_lines(documents: DataFrame, max_ratio: float = 0.01, min_pages: int = 5,
                       host_column: str = "source", text_column: str = "text") -> DataFrame:
     """host, line_hash, pages and ratio of the lines that more than max_ratio of a host's pages carry.
 
@@ -49,7 +49,7 @@ def line_hashes(text_column: str) -> F.Column:
     return F.transform(F.split(text_column, "\n"), lambda line: F.when(F.trim(line) != "", F.xxhash64(F.trim(line))))
 
 
-def drop_boilerplate(documents: DataFrame, max_ratio: float = 0.05, min_pages: int = 5,
+def drop_boilerplate(documents: DataFrame, max_ratio: float = 0.01, min_pages: int = 5,
                      host_column: str = "source", text_column: str = "text",
                      dropped_column: str | None = None) -> DataFrame:
     """The same rows and columns, the text without its host's boilerplate lines.

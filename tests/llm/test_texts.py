@@ -72,6 +72,17 @@ def test_boilerplate_only_pages_become_empty(spark):
     assert found[1] == ("", 2) and found[5] == ("text 5", 1)
 
 
+def test_boilerplate_lines_of_different_frequency(spark):
+    texts = {k: [f"own{k} " * 3 + " ".join(f"w{k}x{i}" for i in range(30))] for k in range(400)}
+    for line, every in (("header", 2), ("menu", 25), ("license", 57), ("rare", 150)):
+        for k in range(0, 400, every):
+            texts[k].append(f"{line} of the site")
+    df = spark.createDataFrame([(k, "\n".join(t), "a") for k, t in texts.items()], "doc_id long, text string, source string")
+    found = {r.doc_id: r.text for r in site_lines.drop_boilerplate(df).collect()}
+    assert found == {k: "\n".join(line for line in t if line.split()[0] not in ("header", "menu", "license"))
+                     for k, t in texts.items()}
+
+
 def test_edited_copies_keep_their_article(spark):
     article = [" ".join(f"a{n}x{i}" for i in range(12)) for n in range(30)]
     texts = {}
