@@ -1,10 +1,10 @@
 """Group near copies with ProbMinHash signatures.
 
-A text is its five-word shingles, weighted by how often they occur. Each
-shingle sends a Poisson process of arrivals to the slots of the signature, at a
-rate equal to its weight; a slot keeps its first arrival. Arrivals come in
-order, so a shingle stops once they are later than every slot's. Two texts agree in a slot with the
-probability Jaccard similarity of their weights.
+A text is the set of its five-word shingles, however often they occur. Each
+shingle sends a Poisson process of arrivals to the slots of the signature; a
+slot keeps its first arrival. Arrivals come in order, so a shingle stops once
+they are later than every slot's. Two texts agree in a slot with a probability
+equal to the Jaccard similarity of their sets.
 
 Signatures are cut into bands. Texts that share a band are compared exactly,
 and texts linked by a similarity of at least the threshold form a group.
@@ -22,7 +22,7 @@ from ..session import checkpoint_root
 from .tasks import map_batches, slices, texts_of
 from .words import mix, shingles, word_hashes
 
-BANDS, ROWS = 50, 10
+BANDS, ROWS = 25, 5
 # A bucket is large if it holds more pairs per text that lie in different groups.
 PAIRS_PER_TEXT = 4
 _FIRST = np.uint64((1 << 64) - 1)
@@ -75,7 +75,7 @@ def _signed(df: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
     def sign(batches):
         for batch in slices(batches):
             words = [word_hashes(t) for t in texts_of(batch, 1)]
-            sets = [np.unique(shingles(w, width), return_counts=True) for w in words]
+            sets = [(s, np.ones(len(s))) for s in (np.unique(shingles(w, width)) for w in words)]
             keys = band_keys(signatures(sets, bands * rows), rows)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0),

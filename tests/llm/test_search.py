@@ -104,6 +104,17 @@ def test_near_copies_at_the_edge_of_a_large_group(spark):
     assert len(set(found.values())) > 5
 
 
+def test_near_copies_that_repeat_a_passage(spark):
+    """Sets of shingles don't tell how often a passage occurs, so such texts are near copies."""
+    rng, texts = random.Random(9), {}
+    for k in range(0, 40, 2):
+        words = _words(rng, 400)
+        texts[k], texts[k + 1] = " ".join(words), " ".join(words + words[-80:] * 9)
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_copy_groups(df).collect()}
+    assert found == {k: k - k % 2 for k in texts}
+
+
 def test_near_copies_of_odd_rows(odd_documents):
     rows = near_copy_groups(odd_documents).collect()
     assert len(rows) == odd_documents.where("doc_id IS NOT NULL").count()
