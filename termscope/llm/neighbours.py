@@ -75,7 +75,7 @@ def nearest(embeddings: DataFrame, is_query: str, k: int = 10, trees: int = 64,
     those of the same length only. Other columns are ignored.
 
     Equal vectors are indexed once with their k + 1 smallest ids, which are the
-    only ones that can be among the k nearest.
+    only ones that can be among the k nearest. Repeated rows count once.
     """
     spark = embeddings.sparkSession
     checkpoint_root(spark)
@@ -88,8 +88,8 @@ def nearest(embeddings: DataFrame, is_query: str, k: int = 10, trees: int = 64,
     # -0.0 and 0.0 are the same number, so adding 0.0 makes equal vectors equal bytes.
     usable = usable.withColumn("v", F.transform("v", lambda x: x + F.lit(0.0))).withColumn("size", F.size("v"))
     same = Window.partitionBy("v").orderBy("id")
-    points = (usable.withColumn("n", F.row_number().over(same)).where(F.col("n") <= k + 1)
-              .groupBy("v", "size").agg(F.sort_array(F.collect_list("id")).alias("ids")).checkpoint())
+    points = (usable.withColumn("n", F.dense_rank().over(same)).where(F.col("n") <= k + 1)
+              .groupBy("v", "size").agg(F.sort_array(F.collect_set("id")).alias("ids")).checkpoint())
     queries = usable.where("q").select("id", "v", "size").checkpoint()
     n_points, n_queries = points.count(), queries.count()
     blocks = max(1, math.ceil(n_points / block_rows))

@@ -37,6 +37,16 @@ def test_nearest_neighbours_of_odd_rows(spark):
     assert nearest(df.limit(0), "true").count() == 0
 
 
+def test_nearest_neighbours_of_repeated_rows(spark):
+    rng = np.random.default_rng(6)
+    rows = [(k, rng.normal(size=6).tolist()) for k in range(100)]
+    rows += [(k, rows[7][1]) for k in range(100, 104)]
+    once = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    often = spark.createDataFrame(rows * 2 + [rows[7]] * 12, "vec_id long, embedding array<double>")
+    wanted, found = (sorted(map(tuple, nearest(df, "vec_id % 10 = 0", k=5).collect())) for df in (once, often))
+    assert found == wanted and len(wanted) == 5 * 11
+
+
 def test_signatures_estimate_probability_jaccard():
     rng = np.random.default_rng(1)
     elements = rng.integers(1, 2 ** 63, 60).astype(np.uint64)
