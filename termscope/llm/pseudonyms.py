@@ -172,6 +172,12 @@ KINDS = {
     "phone": (r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){5,11}(?!\d)"
               r"|(?<![\d(])\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|(?<![\d.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\d-])", phone),
 }
+# Kinds whose pattern may run on into a number that follows, with the groups that a shorter value must have.
+RUN_ON = {
+    "account": re.compile(r".*", re.S),
+    "card": re.compile(r"\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}(?:\1\d{1,3})?|\d{4}([ -])\d{6}\2\d{4,5}"),
+    "phone": re.compile(r".*", re.S),
+}
 # A cheap look for what every kind has: the text between holds none of these.
 _HINT = re.compile(r"\d|@|(?i:password|passwd|pwd|secret|token|key)")
 
@@ -189,17 +195,41 @@ class Pseudonymizer:
         if not _HINT.search(text):
             return text, 0
         spans: list[tuple[int, int, str]] = []
-        for pattern, new in self.kinds.values():
-            taken = list(spans)
-            for m in pattern.finditer(text):
-                if all(m.end() <= a or b <= m.start() for a, b, _ in taken) and (value := new[m[0]]) != m[0]:
-                    spans.append((m.start(), m.end(), value))
+        for name, (pattern, new) in self.kinds.items():
+            taken, at, tried = list(spans), 0, 0
+            while m := pattern.search(text, at):
+                start, at = m.start(), m.end()
+                inside = start < tried
+                for end in self._ends(name, text, m, inside):
+                    found = text[start:end]
+                    if all(end <= a or b <= start for a, b, _ in taken) and (value := new[found]) != found:
+                        spans.append((start, end, value))
+                        at = end
+                        break
+                else:
+                    if name in RUN_ON:  # the value may begin after a number in front of it
+                        at, tried = start + 1, tried if inside else m.end()
         out, at = [], 0
         for a, b, value in sorted(spans):
             out += [text[at:a], value]
             at = b
         return "".join([*out, text[at:]]), len(spans)
 
+    def _ends(self, name: str, text: str, m: re.Match, inside: bool) -> list[int]:
+        """Where the value that begins with a match may end, likeliest first: its end, or a sign between its numbers.
+
+        Ends within a number with points or hyphens come last. inside: the match
+        begins within an earlier one, so it must have the usual groups as well.
+        """
+        if name not in RUN_ON:
+            return [m.end()]
+        pattern, start = self.kinds[name][0], m.start()
+        ends = [k for k in range(m.end() - 1, start, -1) if not text[k].isalnum() and text[k - 1].isalnum()
+                and RUN_ON[name].fullmatch(text, start, k) and pattern.fullmatch(text, start, k)]
+        if not inside or RUN_ON[name].fullmatch(m[0]):
+            ends.insert(0, m.end())
+        return sorted(ends, key=lambda k: bool(re.match(r"[.-]\d", text[k:k + 2])))
+
 
 def pseudonymize(documents: DataFrame, key: bytes, text_column: str = "text",
                  count_column: str | None = None) -> DataFrame:

@@ -184,6 +184,21 @@ def test_pseudonyms_keep_format_and_links(spark, odd_documents):
     assert same.columns == odd_documents.columns and same.exceptAll(odd_documents).count() == 0
 
 
+@pytest.mark.parametrize("value, before, after", [
+    ("+1 (826) 555-4081", "", " 190.137.223.204"), ("+1 (826) 555-4081", "call 12 ", " 190.13"),
+    ("4111 1111 1111 1111", "", " 123"), ("4111111111111111", "", " 97.51.100.3"), ("4111-1111-1111-1111", "", " 7"),
+    ("4111 1111 1111 1111", "123 ", ""), ("4111111111111111", "no 12 ", " 12.05.2020"),
+    ("BE68 5390 0754 7034", "", " 1234"), ("BE68 5390 0754 7034", "77 ", " 12"),
+])
+def test_values_next_to_other_numbers(value, before, after):
+    """All values are made up for the test."""
+    worker = pseudonyms.Pseudonymizer(b"key")
+    alone = worker.replace(value)[0]
+    assert alone != value
+    text = worker.replace(before + value + after)[0]
+    assert text == before + alone + worker.replace(after)[0]
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 10, 97, 1000])
 def test_permutations_reach_every_value(size):
     assert sorted(pseudonyms.permute(k, size, b"k", "t") for k in range(size)) == list(range(size))
