@@ -7,16 +7,21 @@ columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termscope.llm import language, near_copies, packing, pseudonyms, queries, site_lines
 from termscope.session import work_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in one of the languages that their labels name; others and texts without letters go."""
-    if docs.where("lang IS NOT NULL AND text IS NOT NULL").isEmpty():
-        return docs.limit(0)
-    found = language.identify(docs, language.train(docs), prefix="_language_")
+    """Documents in one of the languages that their labels name; others and texts without letters go.
+
+    If no text with letters has a label, there is no language to learn, and all texts with letters stay.
+    """
+    lettered = docs.where(F.col("text").rlike(r"\p{L}"))
+    if lettered.where("lang IS NOT NULL").isEmpty():
+        return lettered
+    found = language.identify(docs, language.train(lettered), prefix="_language_")
     return found.where("NOT _language_rejected").select(*[f"`{c}`" for c in docs.columns])
 
 

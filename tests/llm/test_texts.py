@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from termscope.llm import language, page_text, pseudonyms, site_lines
 from termscope.llm.blocks import blocks_of
 
@@ -51,6 +52,14 @@ def test_language_of_odd_rows(spark, odd_documents):
         language.train(labelled.limit(0))
 
 
+@pytest.mark.parametrize("label", [None, "en"])
+def test_documents_without_labelled_text_stay(spark, label):
+    rows = [(1, "the house and the garden", None), (2, "élan", None), (3, "12 34", label), (4, "", None), (5, None, label)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, df, "")
+    assert kept.columns == df.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
 def test_boilerplate_is_relative_to_the_site(spark):
     rows = [(k, f"own line {k}\n  Subscribe now \nmore {k}", "a", 1) for k in range(20)]
     rows += [(100 + k, f"Subscribe now\ntext {k}" if k < 6 else f"text {k}", "b", 1) for k in range(100)]
