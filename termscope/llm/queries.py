@@ -8,8 +8,8 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import fingerprints, language, near_copies, neighbours, packing, page_text, piece_tokens, pseudonyms, site_lines
-from . import token_counts
+from . import fingerprints, language, manifest, near_copies, neighbours, packing, page_text, passages, piece_tokens
+from . import pseudonyms, site_lines, token_counts, whitening
 from .byte_tokens import read_definition
 
 KEY_SETTING = "spark.termscope.pseudonymKey"
@@ -89,3 +89,32 @@ def pseudonymized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with personal values replaced by pseudonyms of the same format."""
     return pseudonyms.pseudonymize(_table(spark, tables_dir, "documents"), pseudonym_key(spark),
                                    count_column="values_replaced")
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's words that are left, as a checksum, after passages of 50 words known from earlier ones go."""
+    cleaned = passages.drop_repeated_passages(_table(spark, tables_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A Merkle manifest of all documents, and a check that finds rows with a changed length.
+
+    For the check, n_chars counts as changed by one in about a seventh of the
+    documents, picked by the checksum of their ids.
+    """
+    documents = _table(spark, tables_dir, "documents")
+    names = ["doc_id", "source", "lang", "n_chars", "text"]
+    digest = manifest.row_digest(*map(F.col, names))
+    changed = manifest.row_digest(*[F.col(n) + 1 if n == "n_chars" else F.col(n) for n in names])
+    picked = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    proved = manifest.manifest(documents, digest, keep={"seen": F.when(picked, changed)})
+    steps = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
+    return (proved.withColumn("folded_root", manifest.fold(F.coalesce("seen", "leaf"), F.col("proof")))
+            .select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", F.sha2(steps, 256).alias("proof_sha256"),
+                    "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All vectors along the 16 leading whitened components of the table."""
+    return whitening.whitened_components(_table(spark, tables_dir, "embeddings"))

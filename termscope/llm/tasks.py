@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 # Documents handled together inside a task: enough to fill numpy's vectors,
@@ -61,3 +63,16 @@ def share_package(spark: SparkSession) -> None:
     known = environment.get("PYTHONPATH", "").split(os.pathsep)
     if root not in known:
         environment["PYTHONPATH"] = os.pathsep.join([root, *filter(None, known)])
+
+
+def sized_slices(batches: Iterator[pa.RecordBatch], column: str | int, size: int = 1 << 22,
+                 rows: int = 4 * SLICE_ROWS) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, each with at most ``size`` bytes in a string column, or one row."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+        start = 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            end = max(start + 1, min(start + rows, int(np.searchsorted(ends, before + size, "right"))))
+            yield batch.slice(start, end - start)
+            start = end
