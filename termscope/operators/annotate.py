@@ -298,26 +298,29 @@ def tag_entities(tokens: DataFrame, entity_phrases: DataFrame, max_len: int | No
     return t.withColumn("tag", F.when(F.col("is_clean"), tag)).select(*tokens.columns, "tag")
 
 
-def chunk_entities(tagged: DataFrame, docs: DataFrame) -> DataFrame:
-    """content_index, chunk_id, sentence_id, entity, begin_pos, end_pos, chunk (original text slice).
+def entity_tokens(tagged: DataFrame) -> DataFrame:
+    """The tagged tokens that belong to an entity, with its type (entity) and its number in the sentence (mention).
 
-    A chunk starts at B-x, or at I-x after O, another type or the sentence
+    A mention starts at B-x, or at I-x after O, another type or the sentence
     start, and continues over I-x of the same type.
     """
     w = Window.partitionBy("content_index", "sentence_id").orderBy("token_pos")
     t = tagged.where(F.col("tag").isNotNull()).select("content_index", "sentence_id", "token_pos",
-                                                      "begin_pos", "end_pos", "tag")
-    t = (t.withColumn("_etype", F.when(F.col("tag") != "O", F.expr("substring(tag, 3)")))
+                                                      "begin_pos", "end_pos", "normal", "tag")
+    t = (t.withColumn("entity", F.when(F.col("tag") != "O", F.expr("substring(tag, 3)")))
          .withColumn("_prev", F.lag("tag").over(w)))
     prev_type = F.when(F.col("_prev") != "O", F.expr("substring(_prev, 3)"))
     starts = (F.col("tag").startswith("B-")
               | (F.col("tag").startswith("I-")
-                 & (F.col("_prev").isNull() | (F.col("_prev") == "O") | (prev_type != F.col("_etype")))))
-    t = (t.withColumn("_start", starts.cast("int"))
-         .withColumn("_seq", F.sum("_start").over(w.rowsBetween(UNBOUNDED, 0))))
-    chunks = (t.where(F.col("_etype").isNotNull())
-              .groupBy("content_index", "sentence_id", "_seq")
-              .agg(F.first("_etype").alias("entity"), F.min("begin_pos").alias("begin_pos"),
+                 & (F.col("_prev").isNull() | (F.col("_prev") == "O") | (prev_type != F.col("entity")))))
+    return (t.withColumn("mention", F.sum(starts.cast("int")).over(w.rowsBetween(UNBOUNDED, 0)))
+            .where(F.col("entity").isNotNull()).drop("_prev"))
+
+
+def chunk_entities(tagged: DataFrame, docs: DataFrame) -> DataFrame:
+    """content_index, chunk_id, sentence_id, entity, begin_pos, end_pos, chunk (original text slice)."""
+    chunks = (entity_tokens(tagged).groupBy("content_index", "sentence_id", "mention")
+              .agg(F.first("entity").alias("entity"), F.min("begin_pos").alias("begin_pos"),
                    F.max("end_pos").alias("end_pos")))
     wd = Window.partitionBy("content_index").orderBy("sentence_id", "begin_pos")
     numbered = chunks.withColumn("chunk_id", (F.row_number().over(wd) - 1).cast("int"))

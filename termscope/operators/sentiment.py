@@ -14,7 +14,7 @@ Neighbours come from windows over the sentence; the lexicon is broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termscope.sources import tables as dicts
@@ -41,7 +41,12 @@ def scored_tokens(tokens: DataFrame, sentiment_lexicon: DataFrame) -> DataFrame:
     v0 = F.col("valence")
     v1 = F.when(F.col("_p1") == INTENSIFIER, F.signum(v0) * (F.abs(v0) + F.lit(INTENSIFIER_BOOST))).otherwise(v0)
     v = F.when(F.col("_neg"), v1 * F.lit(NEGATION_SCALE)).otherwise(v1)
-    return m.select("content_index", v.alias("v"), "polarity", "subjectivity")
+    return m.select("content_index", "sentence_id", v.alias("v"), "polarity", "subjectivity")
+
+
+def compound(total: Column, alpha: float = ALPHA) -> Column:
+    """A valence sum squashed to (-1, 1); 0 for a sum of 0."""
+    return F.when(total == 0, F.lit(0.0)).otherwise(total / F.sqrt(total * total + F.lit(alpha)))
 
 
 def document_sentiment(tokens: DataFrame, docs: DataFrame, sentiment_lexicon: DataFrame,
@@ -56,11 +61,10 @@ def document_sentiment(tokens: DataFrame, docs: DataFrame, sentiment_lexicon: Da
                     F.avg("subjectivity").alias("_subj")))
     j = docs.select("content_index").join(per_doc, "content_index", "left")
     total = F.coalesce(F.col("_s"), F.lit(0.0))
-    compound = F.when(total == 0, F.lit(0.0)).otherwise(total / F.sqrt(total * total + F.lit(alpha)))
     return j.select("content_index",
                     F.coalesce("_pos", F.lit(0)).cast("long").alias("n_pos"),
                     F.coalesce("_neg", F.lit(0)).cast("long").alias("n_neg"),
                     total.alias("valence_sum"),
-                    compound.alias("compound"),
+                    compound(total, alpha).alias("compound"),
                     F.coalesce("_pol", F.lit(0.0)).alias("polarity"),
                     F.coalesce("_subj", F.lit(0.0)).alias("subjectivity"))

@@ -5,7 +5,7 @@ that scoring reads.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,66 +14,111 @@ from termscope.operators import annotate as A
 from termscope.sources.tables import Tables
 
 
+Rule = Callable[[DataFrame], DataFrame]
+
+TOKEN_COLS = ["content_index", "sentence_id", "token_pos", "begin_pos", "end_pos"]
+
+# The stages in their order, with the columns that later stages read from each.
+STAGES = {
+    "documents": ["content_index", "text"],
+    "sentences": ["content_index", "sentence_id", "begin_pos", "end_pos", "sentence"],
+    "tokens": [*TOKEN_COLS, "token"],
+    "spelling": [*TOKEN_COLS, "token", "checked"],
+    "lemmas": [*TOKEN_COLS, "token", "checked", "lemma"],
+    "normalization": [*TOKEN_COLS, "token", "checked", "lemma", "normal"],
+    "stop_words": [*TOKEN_COLS, "token", "checked", "lemma", "normal", "is_clean"],
+    "vectors": [*TOKEN_COLS, "normal", "embedding", "is_oov"],
+    "tags": [*TOKEN_COLS, "normal", "tag"],
+    "chunks": ["content_index", "chunk_id", "sentence_id", "entity", "begin_pos", "end_pos", "chunk"],
+}
+
+
 class Annotator:
     """The ten annotation stages over a content table, built lazily stage by stage.
 
-    content must have content_index and content. Each property extends the
-    plan of the previous stage; nothing runs until a result is used.
+    content must have content_index and content. Each method extends the plan of
+    the previous stage; nothing runs until a result is used.
+
+    stages replaces any stage by the caller's own rule: a function that gets the
+    rows which the stage would get, and returns rows with at least the stage's
+    columns in STAGES. All later stages work on these rows. Rules for "vectors"
+    and "tags" get clean tokens only; the rule for "documents" gets content_index
+    and content; the rule for "chunks" gets the tagged tokens.
     """
 
     def __init__(self, tables: Tables, content: DataFrame | None = None,
-                 abbreviations: Sequence[str] = (), protected: DataFrame | None = None):
+                 abbreviations: Sequence[str] = (), protected: DataFrame | None = None,
+                 stages: Mapping[str, Rule] | None = None):
         self.t = tables
         self.content = content if content is not None else tables.doc_content
         self.abbreviations = tuple(abbreviations)
         self.protected = protected
+        self.stages = dict(stages or {})
+        if unknown := set(self.stages) - set(STAGES):
+            raise ValueError(f"no such stage: {sorted(unknown)}; stages are {list(STAGES)}")
         self._docs = None
 
+    def _run(self, stage: str, rows: DataFrame, usual: Rule) -> DataFrame:
+        if stage not in self.stages:
+            return usual(rows)
+        out = self.stages[stage](rows)
+        if lacking := [c for c in STAGES[stage] if c not in out.columns]:
+            raise ValueError(f"the rule for stage {stage} must return the column(s) {lacking}")
+        return out
+
+    def _run_on_clean(self, stage: str, rows: DataFrame, usual: Rule, clean_only: bool) -> DataFrame:
+        """A stage whose own rule sees clean tokens only. The others keep null in its columns, or go."""
+        if stage not in self.stages:
+            return usual(rows)
+        out = self._run(stage, rows.where("is_clean"), usual)
+        return out if clean_only else out.unionByName(rows.where("NOT is_clean"), allowMissingColumns=True)
+
     @property
     def docs(self) -> DataFrame:
         if self._docs is None:
-            self._docs = A.documents(self.content.select("content_index", "content"))
+            self._docs = self._run("documents", self.content.select("content_index", "content"), A.documents)
         return self._docs
 
     def sentences(self) -> DataFrame:
-        return A.sentences(self.docs, self.abbreviations)
+        return self._run("sentences", self.docs, lambda rows: A.sentences(rows, self.abbreviations))
 
     def tokens(self) -> DataFrame:
-        return A.tokenize(self.sentences())
+        return self._run("tokens", self.sentences(), A.tokenize)
 
     def checked(self) -> DataFrame:
-        return A.correct_spelling(self.tokens(), self.t.spell_vocab, self.t.word_bigrams, self.protected)
+        return self._run("spelling", self.tokens(), lambda rows: A.correct_spelling(
+            rows, self.t.spell_vocab, self.t.word_bigrams, self.protected))
 
     def lemmas(self) -> DataFrame:
-        return A.lemmatize(self.checked(), self.t.lemma_forms)
+        return self._run("lemmas", self.checked(), lambda rows: A.lemmatize(rows, self.t.lemma_forms))
 
     def normals(self) -> DataFrame:
         """All tokens with normal (null when normalization leaves nothing)."""
-        return A.normalize(self.lemmas())
+        return self._run("normalization", self.lemmas(), A.normalize)
 
     def marked(self) -> DataFrame:
         """All tokens with is_clean."""
-        return A.mark_stop_words(self.normals(), self.t.stop_list)
+        return self._run("stop_words", self.normals(), lambda rows: A.mark_stop_words(rows, self.t.stop_list))
 
     def clean(self) -> DataFrame:
         return self.marked().where(F.col("is_clean"))
 
     def embedded(self) -> DataFrame:
-        return A.embed(self.marked(), self.t.word_vectors)
+        return self._run_on_clean("vectors", self.marked(), lambda rows: A.embed(rows, self.t.word_vectors), False)
 
-    def tagged(self, base: DataFrame | None = None) -> DataFrame:
-        return A.tag_entities(self.marked() if base is None else base, self.t.entity_phrases)
+    def tagged(self, base: DataFrame | None = None, clean_only: bool = False) -> DataFrame:
+        """All tokens with tag. clean_only lets a rule of the caller's own leave out the others, which have no tag."""
+        return self._run_on_clean("tags", self.marked() if base is None else base,
+                                  lambda rows: A.tag_entities(rows, self.t.entity_phrases), clean_only)
 
     def chunks(self, tagged: DataFrame | None = None) -> DataFrame:
-        return A.chunk_entities(self.tagged() if tagged is None else tagged, self.docs)
+        return self._run("chunks", self.tagged(clean_only=True) if tagged is None else tagged,
+                         lambda rows: A.chunk_entities(rows, self.docs))
 
     def clean_strings(self) -> DataFrame:
         return A.clean_strings(self.clean(), self.docs)
 
 
-TOKEN_COLS = ["content_index", "sentence_id", "token_pos", "begin_pos", "end_pos"]
-
-
 def document_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each post as a document span covering its whole text."""
     return A.document_spans(Tables(spark, tables_dir).doc_content)
@@ -127,6 +172,16 @@ def entity_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Annotator(Tables(spark, tables_dir)).chunks()
 
 
+def marker_tags(clean: DataFrame) -> DataFrame:
+    """Tags for receptor and gene markers: every clean token with a plus sign is one."""
+    return clean.withColumn("tag", F.when(F.contains("normal", F.lit("+")), "B-Marker").otherwise("O"))
+
+
+def custom_tagger_chunks(spark: SparkSession, tables_dir: str, tagger: Rule = marker_tags) -> DataFrame:
+    """Entity chunks from the caller's own tagger in place of the phrase dictionary, by default one for markers."""
+    return Annotator(Tables(spark, tables_dir), stages={"tags": tagger}).chunks()
+
+
 def clean_token_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each post's clean tokens as one space-separated string."""
     return Annotator(Tables(spark, tables_dir)).clean_strings()
