@@ -22,7 +22,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termscope.functions.text import rank_key
+from termscope.functions.text import rank_key, terms
 from termscope.operators.linking import current_tokens, thread_keywords, thread_term_counts
 from termscope.operators.skew import hot_key_join, hot_key_values
 from termscope.sources.tables import bounded_broadcast
@@ -184,3 +184,30 @@ def top_lists(scores: DataFrame, k: int) -> DataFrame:
                     F.transform("_l", lambda s: F.struct(s["token"].alias("token"),
                                                          s["tfidf"].alias("tfidf"))).alias("terms"),
                     F.size("_l").cast("int").alias("n_terms")))
+
+
+def rising_terms(current: DataFrame, content: DataFrame, pairs: DataFrame, k: int = TOP_K) -> DataFrame:
+    """keyword, year, rank, token, n, share and prev_share: the k terms whose share of a class grew most in a year.
+
+    content has content_index, trimmed_link_id and year; pairs are the threads'
+    keywords. A year is compared only with the one directly before, and only if the
+    class has terms in both. Terms are counted per thread and year, and these
+    counts are spread to the keywords.
+    """
+    dated = content.where(F.col("trimmed_link_id").isNotNull() & F.col("year").isNotNull())
+    per_thread = (current.select("content_index", F.explode(terms("clean_tokens")).alias("token"))
+                  .join(dated.select("content_index", "trimmed_link_id", "year"), "content_index")
+                  .groupBy("trimmed_link_id", "year", "token").agg(F.count(F.lit(1)).alias("n")))
+    counts = (hot_key_join(per_thread, pairs, "trimmed_link_id", spread=["token"], hot=hot_threads(content))
+              .groupBy("keyword", "year", "token").agg(F.sum("n").cast("long").alias("n")).checkpoint())
+    totals = counts.groupBy("keyword", "year").agg(F.sum("n").alias("total"))
+    earlier = totals.select("keyword", (F.col("year") + 1).alias("year"), F.col("total").alias("prev_total"))
+    years = bounded_broadcast(totals.join(earlier, ["keyword", "year"]))
+    before = counts.select("keyword", (F.col("year") + 1).alias("year"), "token", F.col("n").alias("prev_n"))
+    shares = (counts.join(before, ["keyword", "year", "token"], "left").join(years, ["keyword", "year"])
+              .withColumn("share", F.col("n") / F.col("total"))
+              .withColumn("prev_share", F.coalesce(F.col("prev_n") / F.col("prev_total"), F.lit(0.0)))
+              .withColumn("gain", rank_key(F.col("share") - F.col("prev_share"))).where("gain > 0"))
+    best = Window.partitionBy("keyword", "year").orderBy(F.desc("gain"), "token")
+    return (shares.withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= k)
+            .select("keyword", "year", "rank", "token", "n", "share", "prev_share"))

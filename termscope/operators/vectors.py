@@ -67,10 +67,20 @@ def keyword_term_hits(pairs: DataFrame, tokens: DataFrame, scores: DataFrame) ->
     """keyword, content_index, token, tfidf for each distinct document term scored in its keyword.
 
     Terms outside the scored vocabulary go before documents meet their keywords.
+    Scores too large to broadcast are shuffled, and the documents of a keyword's
+    very common terms are then spread over several tasks.
     """
     scored_terms = join_on_term(document_terms(tokens), scores.select("token").distinct())
     paired = pairs.select("keyword", "content_index").join(scored_terms, "content_index")
-    return paired.join(bounded_broadcast(scores.select("keyword", "token", "tfidf")), ["keyword", "token"])
+    weights = scores.select("keyword", "token", "tfidf")
+    small = bounded_broadcast(weights)
+    if small is not weights:
+        return paired.join(small, ["keyword", "token"])
+    pair = F.xxhash64("keyword", "token").alias("_pair")
+    hits = hot_key_join(paired.select("*", pair), weights.select(pair, F.struct("keyword", "token").alias("_scored"), "tfidf"),
+                        "_pair", spread=["content_index"])
+    return (hits.where("_scored.keyword = keyword AND _scored.token = token")
+            .select("keyword", "token", "content_index", "tfidf"))
 
 
 def weighted_doc_vectors(pairs: DataFrame, tokens: DataFrame, scores: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termscope.functions.dates import utc_date
 from termscope.operators import linking, scoring, vectors, vocabulary
 from termscope.session import work_dir
 from termscope.sources.tables import Tables
@@ -325,3 +326,11 @@ def raw_text_top_terms(spark: SparkSession, tables_dir: str, k: int = scoring.TO
     strings = Annotator(s.t).clean_strings()
     cc = scoring.class_counts_from_strings(s.index, s.links, s.content, strings).materialized()
     return _top_table(scoring.class_tfidf(cc), k)
+
+
+def keyword_rising_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 terms that gained most in each keyword's posts from one year to the next."""
+    s = ScoringInputs(spark, tables_dir)
+    posts = s.t.doc_content
+    dated = posts.select("content_index", "trimmed_link_id", F.year(utc_date(posts, "fetched_at")).alias("year"))
+    return scoring.rising_terms(s.current(), dated, linking.thread_keywords(s.index, s.links))

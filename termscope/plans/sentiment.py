@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termscope.functions.dates import utc_date
 from termscope.operators import linking
 from termscope.operators import sentiment as S
 from termscope.plans.annotation import Annotator
@@ -64,7 +65,7 @@ def keyword_monthly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     docs = (t.doc_content.where(F.col("trimmed_link_id").isNotNull() & F.col("fetched_at").isNotNull())
             .select("content_index", "trimmed_link_id",
-                    F.to_date(F.date_trunc("month", "fetched_at")).alias("month")))
+                    F.trunc(utc_date(t.doc_content, "fetched_at"), "month").alias("month")))
     scored = docs.join(_scores(t).select("content_index", "compound"), "content_index")
     per_thread = (scored.groupBy("trimmed_link_id", "month")
                   .agg(F.count(F.lit(1)).alias("_posts"), F.sum("compound").alias("_sum"),

@@ -6,16 +6,22 @@ part of the documents of the generated tables and score the rest.
 
 from __future__ import annotations
 
+import itertools
+import math
 import os
+import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from termscope.models import sentences, spelling, tagger
+from termscope.models import sentences, spelling, tagger, word_vectors
+from termscope.models.themes import group_posts
 from termscope.operators import annotate as A
 from termscope.operators.identify import identify_keywords
+from termscope.operators.linking import current_tokens
 from termscope.plans.annotation import Annotator
-from termscope.plans.models import tagger_inputs
+from termscope.plans.models import post_themes, tagger_inputs
 from termscope.sources.tables import Tables, vocabulary
 
 
@@ -24,14 +30,89 @@ def held_out(df):
     return df.where(fold != 0), df.where(fold == 0)
 
 
-def test_tagger_beats_majority_on_held_out_documents(spark, data_root):
+def test_tagger_finds_entities_of_held_out_documents(spark, data_root, tmp_path):
     rows = tagger_inputs(Tables(spark, os.path.join(data_root, "sf0.01"))).cache()
     train, test = held_out(rows)
     model = tagger.train_tagger(train)
-    acc = tagger.tagging_accuracy(tagger.predict_tags(model, test)).first()
-    majority = test.agg(F.avg((F.col("tag") == "O").cast("double"))).first()[0]
-    assert acc.accuracy >= majority + 0.05
-    assert acc.entity_recall >= 0.5
+    tagger.save_tagger(spark, model, str(tmp_path))
+    predicted = tagger.predict_tags(tagger.load_tagger(spark, str(tmp_path)), test).cache()
+    score = tagger.tagging_accuracy(predicted).first()
+    assert score.accuracy > 0.97 and score.entity_recall > 0.9
+    before = {}
+    for r in predicted.orderBy("content_index", "sentence_id", "token_pos").collect():
+        key = (r.content_index, r.sentence_id)
+        if r.predicted_tag.startswith("I-"):
+            assert before.get(key, "O")[2:] == r.predicted_tag[2:]
+        before[key] = r.predicted_tag
+
+
+def test_best_labels_of_all_sequences():
+    rng = np.random.default_rng(2)
+    labels = ["B-x", "B-y", "I-x", "I-y", "O"]
+    steps = rng.normal(size=(6, 5)) + tagger.allowed_steps(labels)
+    lengths = np.array([3, 1, 4, 2])
+    scores = rng.normal(size=(10, 5))
+    found, start = tagger.best_labels(scores, lengths, steps), 0
+    for n in lengths:
+        def total(path):
+            return sum(scores[start + k, x] + steps[path[k - 1] if k else -1, x] for k, x in enumerate(path))
+        assert tuple(found[start:start + n]) == max(itertools.product(range(5), repeat=int(n)), key=total)
+        start += n
+
+
+def test_word_vectors_relate_words_that_never_meet(spark):
+    """Posts are made up of runs of words on one subject; the first two words of each subject never share a post."""
+    rng = random.Random(4)
+    subjects = [[f"w{s}x{k}" for k in range(8)] for s in range(30)]
+    rows = []
+    for i in range(1500):
+        words = []
+        for subject in rng.sample(subjects, 3):
+            words += rng.choices([w for k, w in enumerate(subject) if k != i % 2], k=12)
+        rows.append((i, " ".join(words).upper() if i % 5 == 0 else " ".join(words)))
+    tokens = spark.createDataFrame([*rows, (-1, None), (-2, "  "), (-3, "rare")], "content_index long, clean_tokens string")
+    vectors = {r.word: np.array(r.embedding) for r in word_vectors.train_vectors(tokens).collect()}
+    assert set(vectors) == {w for subject in subjects for w in subject}
+    assert all(abs(np.linalg.norm(v) - 1) < 1e-5 for v in vectors.values())
+    above = []
+    for subject in subjects:
+        likeness = {w: float(vectors[subject[0]] @ v) for w, v in vectors.items()}
+        above.append(np.mean([likeness[subject[1]] > x for w, x in likeness.items() if w not in subject]))
+    assert np.mean(above) > 0.95
+    assert word_vectors.train_vectors(tokens.limit(0)).count() == 0
+
+
+def _check_themes(found, vectors, themes):
+    """Themes are settled, none is empty, and similarity is the cosine to the sum of the theme's vectors."""
+    sums = np.zeros((themes, len(next(iter(vectors.values())))))
+    for r in found:
+        sums[r.theme] += vectors[r.content_index]
+    assert {r.theme for r in found} == set(range(themes))
+    sums /= np.linalg.norm(sums, axis=1, keepdims=True)
+    likeness = {r.content_index: sums @ vectors[r.content_index] for r in found}
+    assert all(abs(likeness[r.content_index][r.theme] - r.similarity) < 1e-9 for r in found)
+    assert sum(likeness[r.content_index].max() > r.similarity + 1e-6 for r in found) <= math.ceil(0.01 * len(found))
+
+
+def test_post_themes(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    t = Tables(spark, folder)
+    table = {r.word: np.array(r.embedding, float) for r in t.word_vectors.collect() if r.embedding is not None}
+    vectors = {}
+    for r in current_tokens(t.doc_tokens).collect():
+        known = [table[w.lower()] for w in (r.clean_tokens or "").split() if w.lower() in table]
+        if known:
+            vectors[r.content_index] = sum(known) / np.linalg.norm(sum(known))
+    found = post_themes(spark, folder).collect()
+    assert sorted(r.content_index for r in found) == sorted(vectors)
+    _check_themes(found, vectors, 20)
+
+
+def test_themes_of_few_distinct_vectors(spark):
+    rows = [(k, [[1.0, 0.0], [0.0, 1.0], [0.6, 0.8]][k % 3]) for k in range(40)]
+    df = spark.createDataFrame(rows, "content_index long, vector array<double>")
+    _check_themes(group_posts(df, 20).collect(), {k: np.array(v) for k, v in rows}, 3)
+    assert group_posts(df.limit(0), 20).count() == 0
 
 
 def test_sentence_detector_learns_abbreviations(spark):
