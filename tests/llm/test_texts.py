@@ -105,6 +105,15 @@ def test_edited_copies_keep_their_article(spark):
     assert found == {k: "\n".join(t[:-1]) for k, t in texts.items()}
 
 
+def test_boilerplate_of_texts_with_windows_line_ends(spark, monkeypatch):
+    texts = {k: f"own line {k}\r\n\r\n\tmenu of the site \r\n\u00a0\r\nmore {k}\r\n" for k in range(30)}
+    df = spark.createDataFrame([(k, t, "a") for k, t in texts.items()], "doc_id long, text string, source string")
+    wanted = {k: t.replace("\tmenu of the site \r\n", "") for k, t in texts.items()}
+    assert {r.doc_id: r.text for r in site_lines.drop_boilerplate(df).collect()} == wanted
+    monkeypatch.setattr(site_lines, "BROADCAST_LINES", 0)  # as for a table with very many such lines
+    assert {r.doc_id: r.text for r in site_lines.drop_boilerplate(df).collect()} == wanted
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var a="</p><p>x";</script></head><body>
 <nav><ul><li><a href="/a">Home</a><li><a href="/b">News</a></ul></nav><!-- <p>hidden</p> -->
 <div class="ad">Buy now</div><article><h1>Title &amp; more</h1><p>First <b>bold</b>\n part.<br>Next&nbsp;line<p>Second &#233;&lt;b&gt;.
