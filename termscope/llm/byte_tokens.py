@@ -11,11 +11,10 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable
-from functools import cache
 
 import numpy as np
 
-from .tasks import Memo
+from .tasks import Memo, worker_memory
 
 # How byte-level tokenizers part a text before they merge.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -94,10 +93,9 @@ def _ranked_merges(model: dict) -> Callable[[str], bytes]:
     return lambda text: np.array([ids[rank] for rank in core.encode_ordinary(text)], "<u4").tobytes()
 
 
-@cache
 def byte_tokenizer(definition: str) -> ByteTokenizer:
     """One tokenizer with its memory per worker process."""
-    return ByteTokenizer(definition)
+    return worker_memory(f"tokenizer {hash(definition)}", lambda: ByteTokenizer(definition))
 
 
 def read_definition(path: str) -> str:

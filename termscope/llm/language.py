@@ -8,6 +8,7 @@ letter, and is rejected if that is far above what the language's own texts have.
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
 from dataclasses import dataclass
 
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .tasks import map_batches, slices
+from .tasks import map_batches, sized_slices, worker_memory
 from .words import mix
 
 ORDER = 4
@@ -122,33 +123,37 @@ def _totals(text: str, rows: dict[str, int], table: np.ndarray) -> tuple[np.ndar
 class Scorer:
     """Scores texts by the words that it has met; words are scored once and remembered up to a limit."""
 
-    def __init__(self, models: LanguageModels, limit: int = 400_000):
+    def __init__(self, models: LanguageModels, limit: int = 300_000):
         self.models, self.limit = models, limit
         self.rows: dict[str, int] = {}
-        self.table = np.zeros((0, len(models.languages) + 1))
+        self.table = np.zeros((1 << 12, len(models.languages) + 1))
 
     def __call__(self, texts: list[str]) -> list[tuple[np.ndarray, int]]:
         if len(self.rows) > self.limit:
-            self.rows, self.table = {}, self.table[:0]
+            self.rows = {}
         new = [w for w in dict.fromkeys(w for t in texts for w in t.split()) if w not in self.rows]
         if new:
+            known = len(self.rows)
+            while len(self.table) < known + len(new):
+                self.table = np.concatenate((self.table, np.zeros_like(self.table)))
+            added = self.table[known:known + len(new)]
+            added[:] = 0
             plain = [letters(w) for w in new]
-            added = np.zeros((len(new), self.table.shape[1]))
             full = [k for k, w in enumerate(plain) if w]
             if full:
                 added[full, :-1] = self.models.log_probabilities([plain[k] for k in full])
                 added[full, -1] = [len(plain[k]) + 1 for k in full]
-            self.rows.update(zip(new, range(len(self.table), len(self.table) + len(new))))
-            self.table = np.concatenate((self.table, added))
+            self.rows.update(zip(new, range(known, known + len(new))))
         return [_totals(t, self.rows, self.table) for t in texts]
 
 
 def train(labelled: DataFrame, per_language: int = 400, id_column: str = "doc_id", text_column: str = "text",
-          label_column: str = "lang") -> LanguageModels:
+          label_column: str = "lang") -> LanguageModels | None:
     """Fit models on a sample of at most per_language texts for each non-null label.
 
     The sample is the texts with the smallest hashes of their ids. One in five
-    is kept back to learn what cross-entropy a language's own texts have.
+    is kept back to learn what cross-entropy a language's own texts have. None if no
+    labelled text has a letter.
     """
     rows = labelled.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text"),
                            F.col(f"`{label_column}`").alias("label")).where("label IS NOT NULL AND text IS NOT NULL")
@@ -168,7 +173,7 @@ def train(labelled: DataFrame, per_language: int = 400, id_column: str = "doc_id
             own.update(filter(None, map(letters, text.split())))
     words = {label: w for label, w in words.items() if w}
     if not words:
-        raise ValueError("no labelled text with letters to learn from")
+        return None
     languages = sorted(words)
     tables = [_estimate(words[label]) for label in languages]
     characters = len({c for w in words.values() for t in w for c in t}) + 1
@@ -198,7 +203,7 @@ def _calibrate(models: LanguageModels, kept: list[tuple[str, str]]) -> None:
     models.typical, models.spread, models.noise = map(np.array, (typical, spread, noise))
 
 
-def identify(documents: DataFrame, models: LanguageModels, deviations: float = 8.0, text_column: str = "text",
+def identify(documents: DataFrame, models: LanguageModels | None, deviations: float = 8.0, text_column: str = "text",
              prefix: str = "lang_") -> DataFrame:
     """The same rows with <prefix>pred, <prefix>score and <prefix>rejected.
 
@@ -207,18 +212,21 @@ def identify(documents: DataFrame, models: LanguageModels, deviations: float = 8
     learned languages, 0 for ``und``. A text is rejected if it is ``und`` or its
     cross-entropy lies more than ``deviations`` standard deviations above that
     of the language's own texts; short texts have a wider range. Whole texts
-    count. The new names must not be columns of documents.
+    count. Without models, every text is ``und``. The new names must not be columns
+    of documents.
     """
     names = [f"{prefix}{n}" for n in ("pred", "score", "rejected")]
     if clash := set(names) & set(documents.columns):
         raise ValueError(f"documents has columns {sorted(clash)}")
-    at = documents.columns.index(text_column)
+    if models is None:
+        return documents.withColumns(dict(zip(names, (F.lit(UNKNOWN), F.lit(0.0), F.lit(True)))))
+    at, run = documents.columns.index(text_column), uuid.uuid4().hex
     shared = documents.sparkSession.sparkContext.broadcast(models)
 
     def predict(batches):
         known = shared.value
-        scorer = Scorer(known)
-        for batch in slices(batches):
+        scorer = worker_memory(run, lambda: Scorer(known))
+        for batch in sized_slices(batches, at):
             rows = []
             for total, n in scorer([t or "" for t in batch.column(at).to_pylist()]):
                 if not n:

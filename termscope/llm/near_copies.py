@@ -1,10 +1,12 @@
 """Group near copies with ProbMinHash signatures.
 
-A text is the set of its five-word shingles, however often they occur. Each
-shingle sends a Poisson process of arrivals to the slots of the signature; a
-slot keeps its first arrival. Arrivals come in order, so a shingle stops once
-they are later than every slot's. Two texts agree in a slot with a probability
-equal to the Jaccard similarity of their sets.
+A text is the set of its five-word shingles, however often they occur. A shingle
+weighs as much as its words have letters, so a run of short, common words says
+less about a text than one of long words. Each shingle sends a Poisson process of
+arrivals, with its weight as rate, to the slots of the signature; a slot keeps its
+first arrival. Arrivals come in order, so a shingle stops once they are later than
+every slot's. Two texts agree in a slot with a probability equal to the
+probability Jaccard similarity of their weighted sets.
 
 Signatures are cut into bands. Texts that share a band are compared exactly,
 and texts linked by a similarity of at least the threshold form a group.
@@ -12,6 +14,8 @@ and texts linked by a similarity of at least the threshold form a group.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -19,8 +23,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
-from .tasks import map_batches, slices, texts_of
-from .words import mix, shingles, word_hashes
+from .tasks import map_batches, sized_slices, slices, texts_of
+from .words import LETTERS, mix, shingles, sized_hashes
 
 BANDS, ROWS = 25, 5
 # A bucket is large if it holds more pairs per text that lie in different groups.
@@ -65,6 +69,13 @@ def band_keys(signature: np.ndarray, rows: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def weighted_shingles(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles and their weights: the letters of their words."""
+    found, at = np.unique(shingles(words, width), return_index=True)
+    letters = np.append(0, np.cumsum((words & LETTERS).astype(np.int64)))
+    return found, letters[np.minimum(at + width, len(words))] - letters[at]
+
+
 def _text_key(words: np.ndarray) -> bytes | None:
     """128 bits that stand for a sequence of words."""
     return xxhash.xxh3_128_digest(words.tobytes()) if len(words) else None
@@ -73,9 +84,9 @@ def _text_key(words: np.ndarray) -> bytes | None:
 def _signed(df: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
     """id, node (the key of the text's words) and band keys of each text; null for texts without words."""
     def sign(batches):
-        for batch in slices(batches):
-            words = [word_hashes(t) for t in texts_of(batch, 1)]
-            sets = [(s, np.ones(len(s))) for s in (np.unique(shingles(w, width)) for w in words)]
+        for batch in sized_slices(batches, "text"):
+            words = [sized_hashes(t) for t in texts_of(batch, 1)]
+            sets = [weighted_shingles(w, width) for w in words]
             keys = band_keys(signatures(sets, bands * rows), rows)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0),
@@ -89,8 +100,8 @@ def _signed(df: DataFrame, width: int, bands: int, rows: int) -> DataFrame:
 def _shingle_sets(df: DataFrame, width: int) -> DataFrame:
     """node and its distinct shingles as sorted 32-bit hashes."""
     def find(batches):
-        for batch in slices(batches):
-            words = [word_hashes(t) for t in texts_of(batch, 0)]
+        for batch in sized_slices(batches, "text"):
+            words = [sized_hashes(t) for t in texts_of(batch, 0)]
             sets = [np.unique((shingles(w, width) >> np.uint64(32)).astype("<u4")).tobytes() for w in words]
             yield pa.RecordBatch.from_arrays([pa.array(map(_text_key, words), pa.binary()), pa.array(sets, pa.binary())],
                                              ["node", "shingles"])
@@ -124,7 +135,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
 
 
 def _beside_leads(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Each node b next to its lead a: whether they are similar, b's size, its reach and its shingles that a lacks.
+    """Each node b next to its lead a: whether they are similar, b's size, its reach and the first shingles that a lacks.
 
     Two texts whose common shingles all lie in the lead can only be similar if
     neither is larger than the other's reach.
@@ -140,7 +151,9 @@ def _beside_leads(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFr
                 similar.append(common >= threshold * (len(x) + len(rest)))
                 size.append(len(y))
                 reach.append(int(common * (1 + threshold) / threshold + 1e-6) - len(y))
-                outside.append(rest.view("<i4"))
+                # A similar text shares at least so many of these with y; then some are among the first of both texts.
+                needed = max(1, math.ceil(threshold * len(y) - 1e-6) - common)
+                outside.append(rest[:len(rest) - needed + 1].view("<i4"))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("a"), batch.column("b"), pa.array(similar, pa.bool_()), pa.array(size, pa.int32()),
                  pa.array(reach, pa.int32()), pa.array(outside, pa.list_(pa.int32()))],
@@ -168,6 +181,14 @@ def _narrower_buckets(beside: DataFrame) -> DataFrame:
     return by_shingle.unionByName(by_size)
 
 
+def _distinct_buckets(members: DataFrame) -> DataFrame:
+    """Members (bucket, node) without buckets of one node, and with one bucket for each set of nodes."""
+    key = [F.bit_xor(F.xxhash64("node", F.lit(seed))).alias(f"key{seed}") for seed in (0, 1)]
+    kept = (members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), *key).where("n > 1")
+            .groupBy("n", "key0", "key1").agg(F.min("bucket").alias("bucket")))
+    return members.join(kept.select("bucket"), "bucket", "left_semi")
+
+
 def join_groups(groups: DataFrame, links: DataFrame, steps: int | None = None) -> DataFrame:
     """Give linked nodes one group: groups (node, component) after following links (a, b).
 
@@ -216,8 +237,7 @@ def near_copy_groups(documents: DataFrame, threshold: float = 0.8, width: int =
     named = (signed.where("node IS NOT NULL").groupBy("node")
              .agg(F.min("id").alias("text_id"), F.min("bands").alias("bands")).checkpoint())
     members = named.select("node", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    members = members.join(shared, "bucket", "left_semi").checkpoint()
+    members = _distinct_buckets(members).checkpoint()
     nodes = members.select("node").distinct().checkpoint()
     sources = named.join(nodes, "node", "left_semi").select(F.col("text_id").alias("id"))
     sets = _shingle_sets(texts.join(sources, "id", "left_semi").select("text"), width)
@@ -241,9 +261,9 @@ def near_copy_groups(documents: DataFrame, threshold: float = 0.8, width: int =
         beside = _beside_leads(_leads(large), sets, threshold).checkpoint()
         links = links.unionByName(beside.where("similar AND a <> b").select("a", "b")).coalesce(partitions).checkpoint()
         groups = join_groups(groups, links, 2)
-        members = (placed.where("NOT large").select("bucket", "node")
-                   .unionByName(_narrower_buckets(beside)))
-    found = _similar(_pairs_between_groups(placed).distinct(), sets, threshold)
+        members = _distinct_buckets(placed.where("NOT large").select("bucket", "node")
+                                    .unionByName(_narrower_buckets(beside)))
+    found = _similar(_pairs_between_groups(placed), sets, threshold)
     groups = join_groups(groups, links.unionByName(found).coalesce(partitions).checkpoint())
     keyed = named.select("node", "text_id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = keyed.groupBy("component").agg(F.min("text_id").alias("class_id"))
@@ -269,13 +289,18 @@ def _leads(placed: DataFrame) -> DataFrame:
 
 
 def _pairs_between_groups(placed: DataFrame) -> DataFrame:
-    """Pairs (a, b) of nodes that share a bucket but not a group."""
+    """Pairs (a, b) of nodes that share a bucket but not a group. A pair is made in the first bucket that it shares."""
     sides = placed.select("bucket", "component").distinct()
     pairs = (sides.select("bucket", F.col("component").alias("p"))
              .join(sides.select("bucket", F.col("component").alias("q")), "bucket").where("p < q"))
-    rows = placed.select("bucket", "component", "node")
-    return (pairs.join(rows.select("bucket", F.col("component").alias("p"), F.col("node").alias("x")), ["bucket", "p"])
-            .join(rows.select("bucket", F.col("component").alias("q"), F.col("node").alias("y")), ["bucket", "q"])
+    own = placed.groupBy("node").agg(F.sort_array(F.collect_set("bucket")).alias("buckets"))
+    rows = placed.select("bucket", "component", "node").join(own, "node")
+    x = rows.select("bucket", F.col("component").alias("p"), F.col("node").alias("x"), F.col("buckets").alias("x_buckets"))
+    y = rows.select(F.col("bucket").alias("y_bucket"), F.col("component").alias("y_component"), F.col("node").alias("y"),
+                    F.col("buckets").alias("y_buckets"))
+    first = F.element_at(F.array_intersect("x_buckets", "y_buckets"), 1) == F.col("bucket")
+    return (pairs.join(x, ["bucket", "p"])
+            .join(y, (F.col("bucket") == F.col("y_bucket")) & (F.col("q") == F.col("y_component")) & first)
             .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")))
 
 

@@ -16,7 +16,6 @@ all their words, so that large groups of copies never meet run by run.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,15 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
-from .tasks import Memo, map_batches, sized_slices
+from .tasks import Memo, map_batches, sized_slices, worker_memory
 from .words import mix
 
 _BASE, _CHECK_BASE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1342543DE82EF95)
 
 
-@cache
 def _memory() -> Memo:
-    return Memo(xxhash.xxh3_64_intdigest, limit=200_000)
+    return worker_memory("plain words", lambda: Memo(xxhash.xxh3_64_intdigest, limit=200_000))
 
 
 def split_words(batch: pa.RecordBatch, column: str) -> list[list[bytes]]:
@@ -196,7 +194,10 @@ def drop_repeated_passages(documents: DataFrame, width: int = 50, id_column: str
 
     runs = _runs_to_count(texts.join(suspects, ["id", "version"]).select("id", "version", "text", "anchors"), width)
     origins = runs.groupBy("run", "check").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    repeats = (runs.join(origins.select("run", "check", "low"), ["run", "check"]).where("low < id")
+    # With a key of another type, Spark shuffles the origins once more. Only then can it split the rows of a very common run.
+    origins = origins.select("run", F.col("check").cast("long").alias("wide_check"), "low")
+    repeats = (runs.join(origins, (runs["run"] == origins["run"]) & (runs["check"].cast("long") == origins["wide_check"]))
+               .where("low < id")
                .groupBy("id", "version").agg(F.collect_list("start").alias("starts")))
     marks = (repeats.withColumn("copy", F.lit(False))
              .unionByName(copies.withColumn("copy", F.lit(True)), allowMissingColumns=True))

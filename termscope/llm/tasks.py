@@ -35,6 +35,22 @@ class Memo(dict):
         return value
 
 
+_kept: dict[str, object] = {}
+
+
+def worker_memory(name: str, make: Callable):
+    """What a worker process keeps from task to task, made when it is first asked for.
+
+    A worker serves many jobs, one after the other. It keeps the memory of one
+    name only, so that the jobs' memories don't add up.
+    """
+    if name not in _kept:
+        _kept.clear()
+        pa.default_memory_pool().release_unused()
+        _kept[name] = make()
+    return _kept[name]
+
+
 def slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches."""
     for batch in batches:

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 import numpy as np
 import xxhash
 
-from .tasks import Memo
+from .tasks import Memo, worker_memory
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -23,15 +21,30 @@ def _hash_word(word: str) -> int:
     return xxhash.xxh3_64_intdigest(word[start:end]) or 1 if start < end else 0
 
 
-@cache
-def _memory() -> Memo:
+def _new_memory() -> Memo:
     return Memo(_hash_word, limit=400_000)
 
 
 def word_hashes(text: str) -> np.ndarray:
     """A hash per word of the text; words are parted by white space."""
     parts = text.split()
-    found = np.fromiter(map(_memory().__getitem__, parts), np.uint64, len(parts))
+    found = np.fromiter(map(worker_memory("words", _new_memory).__getitem__, parts), np.uint64, len(parts))
+    return found[found != 0] if len(found) else found
+
+
+# The last bits of a sized hash: the number of the word's letters, 31 at most.
+LETTERS = np.uint64(31)
+
+
+def _size_word(word: str) -> int:
+    return _hash_word(word) & ~31 | min(31, max(1, sum(map(str.isalnum, word)))) if _hash_word(word) else 0
+
+
+def sized_hashes(text: str) -> np.ndarray:
+    """As word_hashes, with the number of each word's letters in the last bits."""
+    parts = text.split()
+    memory = worker_memory("sized words", lambda: Memo(_size_word, limit=400_000))
+    found = np.fromiter(map(memory.__getitem__, parts), np.uint64, len(parts))
     return found[found != 0] if len(found) else found
 
 

@@ -48,8 +48,9 @@ def test_language_of_odd_rows(spark, odd_documents):
     assert rows[3].lang_pred in ("en", "de") and rows[10].lang_rejected
     with pytest.raises(ValueError):
         language.identify(odd_documents.withColumnRenamed("host", "lang_pred"), models)
-    with pytest.raises(ValueError):
-        language.train(labelled.limit(0))
+    # Without a labelled text there is nothing to learn, and no text has a known language.
+    assert language.train(labelled.limit(0)) is None
+    assert {r.lang_pred for r in language.identify(odd_documents, None).collect()} == {"und"}
 
 
 @pytest.mark.parametrize("label", [None, "en"])
