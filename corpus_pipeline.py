@@ -19,9 +19,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     If no text with letters has a label, there is no language to learn, and all texts with letters stay.
     """
     lettered = docs.where(F.col("text").rlike(r"\p{L}"))
-    if lettered.where("lang IS NOT NULL").isEmpty():
+    models = language.train(lettered)
+    if models is None:
         return lettered
-    found = language.identify(docs, language.train(lettered), prefix="_language_")
+    found = language.identify(docs, models, prefix="_language_")
     return found.where("NOT _language_rejected").select(*[f"`{c}`" for c in docs.columns])
 
 
