@@ -23,7 +23,8 @@ SENTENCE = rf"(?s).+?(?:[.!?]+[{WS}]+|\n[{WS}]*|\z)"
 
 # A token with its leading whitespace: a run starting with a letter or digit
 # and ending in a letter, digit or '+', or any single other character.
-TOKEN = rf"[{WS}]*(?:[\p{{L}}\p{{N}}](?:[^{WS}]*[\p{{L}}\p{{N}}+])?|[^{WS}])"
+WORD = rf"[\p{{L}}\p{{N}}](?:[^{WS}]*[\p{{L}}\p{{N}}+])?"
+TOKEN = rf"[{WS}]*(?:{WORD}|[^{WS}])"
 
 # Characters removed by normalization: everything but letters and '+'.
 STRIP = r"[^\p{L}+]"

@@ -248,13 +248,16 @@ def embed(tokens: DataFrame, word_vectors: DataFrame, dim: int = EMBEDDING_DIM)
 
 # ------------------------------------------------------------------- entities
 
+def phrase_words(phrase: Column | str) -> Column:
+    """The words of a dictionary phrase, cleaned as tokens are: letters and '+' only, in lower case."""
+    return F.filter(F.transform(F.split(trim_ws(phrase), f"[{WS}]+"), lambda p: F.lower(F.regexp_replace(p, STRIP, ""))),
+                    lambda p: F.length(p) > 0)
+
+
 def phrase_table(entity_phrases: DataFrame) -> DataFrame:
     """key (cleaned pieces joined by spaces), n (pieces), entity (smallest type per key)."""
-    pieces = F.filter(F.transform(F.split(trim_ws("phrase"), f"[{WS}]+"),
-                                  lambda p: F.lower(F.regexp_replace(p, STRIP, ""))),
-                      lambda p: F.length(p) > 0)
     return (entity_phrases.where(F.col("phrase").isNotNull() & F.col("entity").isNotNull())
-            .select(pieces.alias("_p"), "entity")
+            .select(phrase_words("phrase").alias("_p"), "entity")
             .where(F.size("_p") > 0)
             .groupBy(F.array_join("_p", " ").alias("key"), F.size("_p").alias("n"))
             .agg(F.min("entity").alias("entity")))

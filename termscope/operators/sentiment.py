@@ -68,3 +68,30 @@ def document_sentiment(tokens: DataFrame, docs: DataFrame, sentiment_lexicon: Da
                     compound(total, alpha).alias("compound"),
                     F.coalesce("_pol", F.lit(0.0)).alias("polarity"),
                     F.coalesce("_subj", F.lit(0.0)).alias("subjectivity"))
+
+
+KEYWORD_SUMS = "keyword string, n long, negative long, compound double, polarity double, subjectivity double"
+
+
+def keyword_sums(scores: DataFrame, content: DataFrame, thread_keywords: DataFrame) -> DataFrame:
+    """KEYWORD_SUMS of scored posts: how many reach a keyword, how many are negative, and the sums of their scores.
+
+    Scores are summed per thread first, then spread to the keywords reaching it.
+    """
+    docs = content.where(F.col("trimmed_link_id").isNotNull()).select("content_index", "trimmed_link_id")
+    sums = ("n", "negative", "compound", "polarity", "subjectivity")
+    per_thread = (docs.join(scores, "content_index")
+                  .select("trimmed_link_id", F.lit(1).alias("n"), (F.col("compound") < 0).cast("int").alias("negative"), *sums[2:])
+                  .groupBy("trimmed_link_id").agg(*[F.sum(c).alias(c) for c in sums]))
+    return add_sums(thread_keywords.join(per_thread, "trimmed_link_id"))
+
+
+def add_sums(parts: DataFrame) -> DataFrame:
+    """Rows of KEYWORD_SUMS added up by keyword."""
+    return parts.groupBy("keyword").agg(*[F.sum(c).alias(c) for c in ("n", "negative", "compound", "polarity", "subjectivity")])
+
+
+def keyword_profiles(sums: DataFrame) -> DataFrame:
+    """keyword, n_docs, mean_compound, mean_polarity, mean_subjectivity and share_negative from KEYWORD_SUMS."""
+    means = [(F.col(c) / F.col("n")).alias(f"mean_{c}") for c in ("compound", "polarity", "subjectivity")]
+    return sums.select("keyword", F.col("n").alias("n_docs"), *means, (F.col("negative") / F.col("n")).alias("share_negative"))

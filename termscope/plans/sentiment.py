@@ -36,23 +36,10 @@ def corpus_sentiment(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def keyword_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sentiment profile of each keyword class over its linked posts.
-
-    Scores are summed per thread first, then spread to the keywords reaching it.
-    """
+    """Sentiment profile of each keyword class over its linked posts."""
     t = Tables(spark, tables_dir)
-    docs = t.doc_content.where(F.col("trimmed_link_id").isNotNull()).select("content_index", "trimmed_link_id")
-    means = ["compound", "polarity", "subjectivity"]
-    per_thread = (docs.join(_scores(t), "content_index").groupBy("trimmed_link_id")
-                  .agg(F.count(F.lit(1)).alias("_posts"),
-                       F.sum(F.when(F.col("compound") < 0, 1).otherwise(0)).alias("_neg"),
-                       *[F.sum(m).alias(f"_sum_{m}") for m in means],
-                       *[F.count(m).alias(f"_n_{m}") for m in means]))
-    spread = linking.thread_keywords(t.keyword_index, t.link_map).join(per_thread, "trimmed_link_id")
-    return (spread.groupBy("keyword")
-            .agg(F.sum("_posts").cast("long").alias("n_docs"),
-                 *[F.try_divide(F.sum(f"_sum_{m}"), F.sum(f"_n_{m}")).alias(f"mean_{m}") for m in means],
-                 (F.sum("_neg") / F.sum("_posts")).alias("share_negative")))
+    pairs = linking.thread_keywords(t.keyword_index, t.link_map)
+    return S.keyword_profiles(S.keyword_sums(_scores(t), t.doc_content, pairs))
 
 
 def keyword_monthly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
