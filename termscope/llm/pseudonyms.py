@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime
 import hashlib
+import ipaddress
 import re
 import string
 
@@ -85,7 +86,7 @@ def card(found: str, key: bytes) -> str:
 
 def account(found: str, key: bytes) -> str:
     """International bank account numbers: the country stays, the check digits follow the pseudonym."""
-    plain = found.replace(" ", "")
+    plain = found.replace(" ", "").upper()
 
     def rest(code: str) -> int:
         return int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97
@@ -94,7 +95,7 @@ def account(found: str, key: bytes) -> str:
         return found
     body = permute_text(plain[4:], key, "account")
     plain = plain[:2] + f"{98 - rest(plain[:2] + '00' + body):02d}" + body
-    left = iter(plain)
+    left = iter(plain.lower() if found.islower() else plain)
     return "".join(c if c == " " else next(left) for c in found)
 
 
@@ -125,6 +126,17 @@ def address(found: str, key: bytes) -> str:
     return ".".join(map(str, value.to_bytes(4, "big")))
 
 
+def long_address(found: str, key: bytes) -> str:
+    """IPv6 addresses, written in their short form. The loopback address stays."""
+    try:
+        value = int(ipaddress.IPv6Address(found))
+    except ValueError:
+        return found
+    if value < 2 or not re.search(r"\d", found):
+        return found
+    return str(ipaddress.IPv6Address(permute(value, 1 << 128, key, "long address")))
+
+
 def phone(found: str, key: bytes) -> str:
     """The country code and first digit of the number stay, the other digits are permuted."""
     digits = re.sub(r"\D", "", found)
@@ -152,21 +164,34 @@ def mailbox(found: str, key: bytes) -> str:
     return f"{permute_text(name, key, 'name')}@{permute_text(host, key, 'host')}.{end}"
 
 
+# What keys of common services begin with, and what follows.
+_KEYS = (r"AKIA(?=[0-9A-Z]{16}\b)|gh[pousr]_(?=\w{20})|github_pat_(?=\w{20})|[prs]k_(?:live|test)_(?=\w{10})"
+         r"|sk-(?=[\w-]*\d)(?=[\w-]{20})|xox[abeprs]-(?=[\w-]{10})|AIza(?=[\w-]{35})|glpat-(?=[\w-]{20})")
+_SECRET = re.compile(rf"((?:[^=:]*[=:]\s*)?[\"']?(?:{_KEYS})?)(.*?)([\"']?)", re.S)
+
+
 def secret(found: str, key: bytes) -> str:
-    """Keys and passwords: the value after the sign is permuted, its label stays."""
-    at = re.match(r"(?:AKIA|.*?[=:]\s*[\"']?)", found, re.S).end()
-    value = found[at:]
-    return found[:at] + permute_text(value, key, "secret", hexadecimal=not value.strip(_HEX))
+    """Keys and passwords: letters and digits of the value are permuted, its label and the start of a known key stay."""
+    before, value, after = _SECRET.fullmatch(found).groups()
+    return before + permute_text(value, key, "secret", hexadecimal=not value.strip(_HEX)) + after
 
 
-# What is looked for, by kind. Earlier kinds win where two could match.
+_LABEL = r"(?i:\b(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)\b)[\"']?\s*"
+_QUOTED = r"\"[^\"\n]{6,}\"|'[^'\n]{6,}'"
+# What is looked for, by kind. Earlier kinds win where two could match. After a colon, a plain word may be prose:
+# it counts as a secret only in quotes, with a digit or sign, or as all that follows "password:" on its line.
 KINDS = {
-    "secret": (r"(?i:\b(?:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)\b[\"']?\s*[=:]\s*[\"']?"
-               r"[\w+/.-]{6,})|\bAKIA[0-9A-Z]{16}\b", secret),
+    "secret": (rf"{_LABEL}(?:=\s*(?:{_QUOTED}|[^\s\"']{{6,}})"
+               r"|:\s*(?:\"[^\"\s]{6,}\"|'[^'\s]{6,}'|(?=[^\s\"']*[\d!@#$%^&*_+=/~])[^\s\"']{6,}))"
+               r"|(?i:\b(?:password|passwd|pwd)\b)\s*:\s*[^\s\"']{6,}(?=[ \t\r]*(?:\n|\Z))"
+               rf"|\b(?:{_KEYS})[\w-]+", secret),
     "mailbox": (r"\b[\w.+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}\b", mailbox),
-    "account": (r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", account),
+    "account": (r"\b(?:[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+                r"|[a-z]{2}\d{2}(?: ?[a-z0-9]{4}){2,7}(?: ?[a-z0-9]{1,3})?)\b", account),
     "card": (r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-])", card),
-    "address": (r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)", address),
+    "long address": (r"(?<![\w:.])[0-9A-Fa-f]{0,4}:(?:[0-9A-Fa-f:]{0,33}[0-9A-Fa-f]|:)(?!\w|:\w|\.\d)", long_address),
+    # Four numbers after "v" or "version" are no address.
+    "address": (r"(?<![\d.])(?<![vV])(?<!(?i:version) )(?<!(?i:release) )(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)", address),
     "social": (r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])", social_number),
     "date": (r"(?<![\d./-])(?:\d{4}([-/.])\d{1,2}\1\d{1,2}|\d{1,2}([-/.])\d{1,2}\2\d{4})(?![\d/-])", date),
     "phone": (r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){5,11}(?!\d)"
@@ -179,7 +204,7 @@ RUN_ON = {
     "phone": re.compile(r".*", re.S),
 }
 # A cheap look for what every kind has: the text between holds none of these.
-_HINT = re.compile(r"\d|@|(?i:password|passwd|pwd|secret|token|key)")
+_HINT = re.compile(r"\d|@|(?i:password|passwd|pwd|secret|token|key)|gh[pousr]_|github_pat_|[prs]k_|xox|AIza|AKIA|glpat-")
 
 
 class Pseudonymizer:
