@@ -95,15 +95,19 @@ class BlockLabeller:
             dh, dc = dz @ u.T, dc * f
         return inputs, weights
 
-    def fit(self, pages: list[tuple[np.ndarray, np.ndarray]], epochs: int = 12, rate: float = 0.01) -> None:
-        """Learn from (features, labels) of whole pages by gradient descent with momentum estimates."""
+    def fit(self, pages: list[tuple[np.ndarray, np.ndarray]], epochs: int = 12, steps: int = 300,
+            rate: float = 0.01) -> None:
+        """Learn from (features, labels) of whole pages by gradient descent with momentum estimates.
+
+        Few pages are gone through more often, until so many steps are made.
+        """
         rng = np.random.default_rng(2)
         pages = sorted(pages, key=lambda p: len(p[1]))
         groups = [pages[k:k + 32] for k in range(0, len(pages), 32)]
         first = {k: np.zeros_like(v) for k, v in self.weights.items()}
         second = {k: np.zeros_like(v) for k, v in self.weights.items()}
         step = 0
-        for _ in range(epochs):
+        for _ in range(max(epochs, -(-steps // max(1, len(groups))))):
             for g in rng.permutation(len(groups)):
                 step += 1
                 for k, d in self._gradients(groups[g]).items():
@@ -188,26 +192,61 @@ def varied(page: list[Block], labels: np.ndarray, rng: np.random.Generator) -> t
     return [b for b, _ in blocks], np.array([y for _, y in blocks], np.float32)
 
 
+def shortened(labels: np.ndarray, longest: int, rng: np.random.Generator) -> np.ndarray:
+    """The positions of at most ``longest`` blocks that keep a page's order of main text and side blocks.
+
+    Blocks go from the middle of the longest runs of one label. If the label
+    changes too often for that, a part of the page is taken.
+    """
+    runs = np.split(np.arange(len(labels)), np.flatnonzero(np.diff(labels)) + 1)
+    most = longest
+    while most > 2 and sum(min(len(r), most) for r in runs) > longest:
+        most = most * 3 // 4
+    kept = np.concatenate([r if len(r) <= most else np.append(r[:most - most // 2], r[len(r) - most // 2:]) for r in runs])
+    start = int(rng.integers(0, max(0, len(kept) - longest) + 1))
+    return kept[start:start + longest]
+
+
+def _examples(page: str, longest: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Features and labels of a page, shortened if need be, and of the same in another layout."""
+    blocks = blocks_of(page)
+    if not blocks:
+        return []
+    labels = marked_labels(blocks)
+    rng = np.random.default_rng(zlib.crc32(page.encode("utf-8", "replace")))
+    kept = shortened(labels, longest, rng)
+    blocks, labels = [blocks[k] for k in kept], labels[kept]
+    return [(np.array([np.concatenate((path_features(block.path), text_features(block))) for block in b], np.float32), y)
+            for b, y in ((blocks, labels), varied(blocks, labels, rng))]
+
+
 def train(pages: DataFrame, sample_rows: int = 400, longest: int = 150, html_column: str = "html") -> BlockLabeller:
-    """Fit a labeller on at most sample_rows pages, labelled by their own markup and varied in layout.
+    """Fit a labeller on at most sample_rows different pages, labelled by their own markup and varied in layout.
 
-    The sample is the pages with the smallest hashes among those up to 32,768
-    characters; of these, pages with more than ``longest`` blocks are left out.
+    The sample is the pages with the smallest hashes, whatever their length. A
+    page with more than ``longest`` blocks is shortened to that many. Tasks read
+    the pages; only their features are collected. Without pages, the labeller is
+    untrained.
     """
-    html = F.col(f"`{html_column}`")
-    chosen = (pages.where(F.length(html).between(1, 32_768)).select(html.alias("html"))
-              .orderBy(F.xxhash64("html"), "html").limit(sample_rows).toArrow())
-    rng, examples = np.random.default_rng(3), []
-    for page in chosen.column("html").to_pylist():
-        blocks = blocks_of(page)
-        if not 0 < len(blocks) <= longest:
-            continue
-        labels = marked_labels(blocks)
-        for b, y in ((blocks, labels), varied(blocks, labels, rng)):
-            x = np.array([np.concatenate((path_features(block.path), text_features(block))) for block in b])
-            examples.append((x, y))
+    html = F.col(f"`{html_column}`").cast("string")
+    hashed = pages.where(F.length(html) > 0).select(F.xxhash64(html).alias("hash"), html.alias("html"))
+    smallest = [r.hash for r in hashed.select("hash").distinct().orderBy("hash").limit(sample_rows).collect()]
+    chosen = hashed.where(F.col("hash").isin(smallest)).groupBy("hash").agg(F.first("html").alias("html"))
+
+    def describe(batches):
+        for batch in slices(batches, 16):
+            rows = [(h, k, x.tobytes(), y.astype(np.float32).tobytes())
+                    for h, page in zip(batch.column(0).to_pylist(), texts_of(batch, 1))
+                    for k, (x, y) in enumerate(_examples(page, longest))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([r[c] for r in rows], kind) for c, kind in enumerate((pa.int64(), pa.int32(), pa.binary(), pa.binary()))],
+                ["hash", "layout", "features", "labels"])
+
+    found = map_batches(chosen, describe, "hash long, layout int, features binary, labels binary").toArrow()
+    found = found.sort_by([("hash", "ascending"), ("layout", "ascending")])
     model = BlockLabeller()
-    model.fit(examples)
+    model.fit([(np.frombuffer(x.as_py(), np.float32).reshape(-1, FEATURES), np.frombuffer(y.as_py(), np.float32))
+               for x, y in zip(found.column("features"), found.column("labels"))])
     return model
 
 

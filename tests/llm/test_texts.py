@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 
 import pytest
 
@@ -129,6 +130,32 @@ def test_blocks():
     assert blocks_of("a < b <") and blocks_of("") == [] and blocks_of("<p") != [] and blocks_of("<!-- open") == []
 
 
+@pytest.mark.parametrize("part", ["<b ", "<!", "<script ", "<div>x", "<x>y", "<b \"", "<i '\"", "</p ", "<table>", "<p title='a\">"])
+def test_broken_pages_are_read_in_linear_time(part):
+    start = time.perf_counter()
+    blocks_of(part * (1_000_000 // len(part)))
+    assert time.perf_counter() - start < 10
+
+
+def test_text_in_deep_and_broken_elements():
+    deep = blocks_of("<div>" * 300 + "inside" + "</div>" * 300 + "<footer>after</footer>")
+    assert [b.text for b in deep] == ["inside", "after"] and deep[1].path == ("footer",)
+    assert [b.text for b in blocks_of("<p class=\"a>one</p><p>two</p>")] == ["one", "two"]
+
+
+def test_main_text_learned_from_long_pages(spark, data_root):
+    """Pages made longer by repeating their blocks: none has fewer than 40,000 characters."""
+    pages = spark.read.parquet(os.path.join(data_root, "sf0.01", "pages.parquet"))
+    long = pages.where("html LIKE '%<article%</article>%'").selectExpr(
+        "page_id", "url", "regexp_replace(html, '(?s)(<article[^>]*>)(.*?)(</article>)', "
+        "concat('$1', repeat('$2', 1 + int(40000 / greatest(1, length(html) - 200))), '$3')) AS html").where("length(html) > 33000")
+    model = page_text.train(long.where("page_id % 2 = 0"), sample_rows=60)
+    rows = long.where("page_id % 2 = 1").limit(60)
+    found = {r.page_id: r.text for r in page_text.extract_text(rows, model).collect()}
+    same = [found[r.page_id] == "\n".join(b.text for b in blocks_of(r.html) if "article" in b.path) for r in rows.collect()]
+    assert len(same) > 20 and sum(same) >= 0.95 * len(same)
+
+
 def test_main_text(spark, data_root):
     pages = spark.read.parquet(os.path.join(data_root, "sf0.01", "pages.parquet"))
     model = page_text.train(pages.where("page_id % 2 = 0"), sample_rows=80)
@@ -218,6 +245,34 @@ def test_values_next_to_other_numbers(value, before, after):
     assert text == before + alone + worker.replace(after)[0]
 
 
+@pytest.mark.parametrize("text", [
+    "The secret: patience and time.", "token: something else", "version 10.20.30.40", "v10.20.30.40", "at 12:30:45",
+    "std::vector and a::b", "MAC 00:1A:2B:3C:4D:5E", "listens on ::1",
+])
+def test_texts_without_personal_values_stay(text):
+    assert pseudonyms.Pseudonymizer(b"key").replace(text) == (text, 0)
+
+
+@pytest.mark.parametrize("text, kept", [
+    ("password=hunter2!abc$99 next", r"password=[a-z]{6}\d![a-z]{3}\$\d\d next"),
+    ("password: correcthorse\nnext", r"password: [a-z]{12}\nnext"),
+    ("secret: 'two#words' end", r"secret: '[a-z]{3}#[a-z]{5}' end"),
+    ('pwd = "my long pass 7" end', r'pwd = "[a-z]{2} [a-z]{4} [a-z]{4} \d" end'),
+    ("ghp_" + "a1B2" * 9, r"ghp_(?:[a-z]\d[A-Z]\d){9}"), ("sk_live_abcDEF123456", r"sk_live_[a-z]{3}[A-Z]{3}\d{6}"),
+    ("host 2001:db8::8a2e:370:7334: down", r"host [0-9a-f:]+: down"),
+    ("de89 3704 0044 0532 0130 00 und", r"de\d\d \d{4} \d{4} \d{4} \d{4} \d\d und"),
+])
+def test_secrets_and_addresses_are_replaced_whole(text, kept):
+    """All values are made up for the test."""
+    found, count = pseudonyms.Pseudonymizer(b"key").replace(text)
+    assert count == 1 and found != text and re.fullmatch(kept, found)
+
+
+def test_accounts_are_linked_in_either_case():
+    worker = pseudonyms.Pseudonymizer(b"key")
+    assert worker.replace("gb82west12345698765432")[0].upper() == worker.replace("GB82WEST12345698765432")[0]
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 10, 97, 1000])
 def test_permutations_reach_every_value(size):
     assert sorted(pseudonyms.permute(k, size, b"k", "t") for k in range(size)) == list(range(size))
