@@ -293,3 +293,12 @@ def test_sentiment_rules(spark, tables):
     assert pol[7].polarity == pytest.approx(-0.7)
     # post 2 matches only 'saves', whose polarity is null
     assert pol[2].polarity == 0.0
+
+
+def test_partitions_follow_the_size_of_the_texts(spark):
+    """Long texts that compress well are still spread, so that the tokens of a partition fit in memory."""
+    from termscope.operators import annotate as A
+    content = spark.range(40).selectExpr("id AS content_index", "repeat('word ', 200000) AS content")
+    docs = A.documents(content)
+    assert docs.rdd.getNumPartitions() * A.PARTITION_BYTES >= 40 * 1_000_000
+    assert docs.select("content_index").distinct().count() == 40
