@@ -302,3 +302,14 @@ def test_partitions_follow_the_size_of_the_texts(spark):
     docs = A.documents(content)
     assert docs.rdd.getNumPartitions() * A.PARTITION_BYTES >= 40 * 1_000_000
     assert docs.select("content_index").distinct().count() == 40
+
+
+def _files(folder):
+    return {os.path.join(at, name) for at, _, names in os.walk(folder) for name in names}
+
+
+def test_nested_documents_save_no_token_rows(spark, tables):
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = _files(folder)
+    assert jobs.annotate_documents(spark, tables).count() == len(POSTS)
+    assert _files(folder) == before
