@@ -313,3 +313,12 @@ def test_nested_documents_save_no_token_rows(spark, tables):
     before = _files(folder)
     assert jobs.annotate_documents(spark, tables).count() == len(POSTS)
     assert _files(folder) == before
+
+
+def test_saved_sentences_are_packed_tightly(spark, tables, out_dir):
+    import pyarrow.parquet as pq
+    from termscope.plans.models import entity_tagger_model
+    entity_tagger_model(spark, tables, out_dir)
+    saved = [pq.read_metadata(f) for f in _files(f"{out_dir}/sentences") if f.endswith(".parquet")]
+    codecs = {m.row_group(0).column(0).compression for m in saved if m.num_row_groups}
+    assert codecs == {"ZSTD"}
