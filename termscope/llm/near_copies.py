@@ -115,6 +115,11 @@ def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a").select("a", "b", "x", "y"))
 
 
+def _reaches(common: int, union: int, threshold: float) -> bool:
+    """Whether common / union is at least the threshold, whatever the last digit of their product."""
+    return common >= threshold * union - 1e-9
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) whose shingle sets have at least the Jaccard similarity threshold."""
     def compare(batches):
@@ -122,63 +127,93 @@ def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
             keep = []
             for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist()):
                 x, y = np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4")
-                if min(len(x), len(y)) < threshold * max(len(x), len(y)):
+                if not _reaches(min(len(x), len(y)), max(len(x), len(y)), threshold):
                     keep.append(False)
                     continue
                 both = np.concatenate((x, y))
                 both.sort()
                 common = int((both[1:] == both[:-1]).sum())
-                keep.append(common >= threshold * (len(both) - common))
+                keep.append(_reaches(common, len(both) - common, threshold))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return map_batches(_with_sets(pairs, sets), compare, "a binary, b binary")
 
 
+def differences(lead: np.ndarray, own: np.ndarray, threshold: float) -> tuple[bool, np.ndarray, np.ndarray]:
+    """Whether two sorted sets are similar, and the first differences of ``own`` from ``lead``: few and more.
+
+    Similar sets x and y differ in at most s * (|x| + |y|) elements, where s is
+    (1 - threshold) / (1 + threshold). So they share many of their differences
+    from the lead, and one of these is among the first of both, in any order
+    common to all. How many are first depends on how far the other set is from
+    the lead at least: ``few`` are enough to meet sets that are not similar to
+    the lead, ``more`` to meet all. Elements that the lead lacks come first, as
+    other sets rarely have them.
+    """
+    s = (1 - threshold) / (1 + threshold)
+    extra, missing = np.setdiff1d(own, lead, True), np.setdiff1d(lead, own, True)
+    common = len(own) - len(extra)
+    found = np.concatenate((extra, missing))
+    apart = len(found) - s * len(own)
+    # The other set's distance beyond s times its size is more than s * len(lead), or at least -s * len(lead).
+    few = len(found) - math.floor((apart + s * len(lead)) / 2 + 1e-9)
+    more = len(found) - max(1, math.ceil((apart - s * len(lead)) / 2 - 1e-9)) + 1
+    return _reaches(common, len(lead) + len(extra), threshold), found[:max(0, few)], found[:max(0, more)]
+
+
+def _central(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each node b with the centre of those that had the same lead.
+
+    The centre is the node nearest to the set of shingles that most of them hold.
+    A family of edited texts has its original there, if that is among them.
+    """
+    def compare(batches):
+        for batch in slices(batches, 1024):
+            apart = [np.setxor1d(np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4"), True).view("<i4")
+                     for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(apart, pa.list_(pa.int32()))],
+                                             ["a", "b", "apart"])
+
+    found = map_batches(_with_sets(pairs, sets), compare, "a binary, b binary, apart array<int>").checkpoint()
+    shingles_apart = found.select("a", "b", F.explode("apart").alias("shingle"))
+    most = (shingles_apart.groupBy("a", "shingle").agg(F.count(F.lit(1)).alias("n"))
+            .join(found.groupBy("a").agg(F.count(F.lit(1)).alias("all")), "a").where("2 * n > all").select("a", "shingle"))
+    usual = shingles_apart.join(most, ["a", "shingle"]).groupBy("a", "b").agg(F.count(F.lit(1)).alias("usual"))
+    distance = F.size("apart") - 2 * F.coalesce("usual", F.lit(0))
+    centres = (found.join(usual, ["a", "b"], "left").groupBy("a")
+               .agg(F.min(F.struct(distance.alias("distance"), F.col("b").alias("node"))).alias("centre")))
+    return found.select("a", "b").join(centres, "a").select(F.col("centre.node").alias("a"), "b").distinct()
+
+
 def _beside_leads(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Each node b next to its lead a: whether they are similar, b's size, its reach and the first shingles that a lacks.
+    """Each node b next to its lead a: whether they are similar, and b's first ``differences`` from a.
 
-    Two texts whose common shingles all lie in the lead can only be similar if
-    neither is larger than the other's reach.
+    Those to meet all texts are only given for a node that is not similar to its lead.
     """
     def compare(batches):
         for batch in slices(batches, 1024):
-            similar, size, reach, outside = [], [], [], []
-            for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist()):
-                x, y = np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4")
-                at = np.minimum(np.searchsorted(x, y), len(x) - 1)
-                rest = y[x[at] != y]
-                common = len(y) - len(rest)
-                similar.append(common >= threshold * (len(x) + len(rest)))
-                size.append(len(y))
-                reach.append(int(common * (1 + threshold) / threshold + 1e-6) - len(y))
-                # A similar text shares at least so many of these with y; then some are among the first of both texts.
-                needed = max(1, math.ceil(threshold * len(y) - 1e-6) - common)
-                outside.append(rest[:len(rest) - needed + 1].view("<i4"))
+            found = [differences(np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4"), threshold)
+                     for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist())]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("a"), batch.column("b"), pa.array(similar, pa.bool_()), pa.array(size, pa.int32()),
-                 pa.array(reach, pa.int32()), pa.array(outside, pa.list_(pa.int32()))],
-                ["a", "b", "similar", "size", "reach", "outside"])
+                [batch.column("a"), batch.column("b"), pa.array([similar for similar, _, _ in found], pa.bool_()),
+                 pa.array([few.view("<i4") for _, few, _ in found], pa.list_(pa.int32())),
+                 pa.array([None if similar else more.view("<i4") for similar, _, more in found], pa.list_(pa.int32()))],
+                ["a", "b", "similar", "few", "more"])
 
-    return map_batches(_with_sets(pairs, sets), compare,
-                       "a binary, b binary, similar boolean, size int, reach int, outside array<int>")
+    return map_batches(_with_sets(pairs, sets), compare, "a binary, b binary, similar boolean, few array<int>, more array<int>")
 
 
 def _narrower_buckets(beside: DataFrame) -> DataFrame:
-    """Buckets (bucket, node) that hold every similar pair of nodes which had one lead and are not both similar to it.
-
-    If a node is not similar to the lead, a text similar to that node shares a
-    shingle with it that the lead lacks, or is smaller than the lead. So there is
-    one bucket per lead and lacking shingle, and one per lead for nodes whose
-    sizes leave the second case open. The lead itself is in none of them.
-    """
-    by_shingle = beside.select("a", "b", F.explode("outside").alias("shingle")).select(
+    """Buckets (bucket, node) that hold every similar pair of nodes which had one lead and are both not similar to it."""
+    return beside.where("NOT similar").select("a", "b", F.explode("few").alias("shingle")).select(
         F.xxhash64("a", "shingle").alias("bucket"), F.col("b").alias("node"))
-    sizes = beside.groupBy("a").agg(F.min("size").alias("smallest"),
-                                    F.max(F.when(~F.col("similar"), F.col("reach"))).alias("farthest"))
-    by_size = (beside.select("a", "b", "similar", "size", "reach").join(sizes, "a")
-               .where("reach >= smallest AND farthest IS NOT NULL AND (NOT similar OR size <= farthest)")
-               .select(F.xxhash64("a").alias("bucket"), F.col("b").alias("node")))
-    return by_shingle.unionByName(by_size)
+
+
+def _pairs_across(beside: DataFrame) -> DataFrame:
+    """Pairs (a, b) that hold every similar pair of nodes which had one lead and of which one is similar to it."""
+    near = beside.where("similar").select("a", F.col("b").alias("x"), F.explode("few").alias("shingle"))
+    far = beside.where("NOT similar").select("a", F.col("b").alias("y"), F.explode("more").alias("shingle"))
+    return near.join(far, ["a", "shingle"]).select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
 def _distinct_buckets(members: DataFrame) -> DataFrame:
@@ -226,9 +261,10 @@ def near_copy_groups(documents: DataFrame, threshold: float = 0.8, width: int =
 
     Copies with the same words are one node. Nodes of a small bucket that lie in
     different groups are compared with each other. In a large one, all are
-    first compared with one lead, a text that shares many buckets with others;
-    its members then move to narrower buckets, which leave out only pairs that
-    cannot be similar. After ``rounds`` such rounds, all buckets count as small.
+    first compared with one lead, a text that shares many buckets with others.
+    After that, only texts that differ from the lead in the same places can be
+    similar; they meet in narrower buckets. After ``rounds`` such rounds, all
+    buckets count as small.
     """
     checkpoint_root(documents.sparkSession)
     texts = documents.select(F.col(f"`{id_column}`").cast("long").alias("id"),
@@ -242,7 +278,7 @@ def near_copy_groups(documents: DataFrame, threshold: float = 0.8, width: int =
     sources = named.join(nodes, "node", "left_semi").select(F.col("text_id").alias("id"))
     sets = _shingle_sets(texts.join(sources, "id", "left_semi").select("text"), width)
     sets = sets.dropDuplicates(["node"]).checkpoint()
-    links = members.sparkSession.createDataFrame([], "a binary, b binary")
+    links = across = members.sparkSession.createDataFrame([], "a binary, b binary")
     partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     groups = nodes.withColumn("component", F.col("node"))
     for turn in range(rounds + 1):
@@ -258,12 +294,13 @@ def near_copy_groups(documents: DataFrame, threshold: float = 0.8, width: int =
         large = placed.where("large")
         if turn == rounds or large.isEmpty():
             break
-        beside = _beside_leads(_leads(large), sets, threshold).checkpoint()
+        beside = _beside_leads(_central(_leads(large), sets), sets, threshold).checkpoint()
         links = links.unionByName(beside.where("similar AND a <> b").select("a", "b")).coalesce(partitions).checkpoint()
+        across = across.unionByName(_pairs_across(beside)).coalesce(partitions).checkpoint()
         groups = join_groups(groups, links, 2)
         members = _distinct_buckets(placed.where("NOT large").select("bucket", "node")
                                     .unionByName(_narrower_buckets(beside)))
-    found = _similar(_pairs_between_groups(placed), sets, threshold)
+    found = _similar(_pairs_between_groups(placed).unionByName(_between_groups(across, groups)), sets, threshold)
     groups = join_groups(groups, links.unionByName(found).coalesce(partitions).checkpoint())
     keyed = named.select("node", "text_id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = keyed.groupBy("component").agg(F.min("text_id").alias("class_id"))
@@ -288,6 +325,13 @@ def _leads(placed: DataFrame) -> DataFrame:
     return rows.join(lead, "bucket").select(F.col("lead.node").alias("a"), F.col("node").alias("b")).distinct()
 
 
+def _between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The distinct pairs (a, b) whose nodes lie in different groups."""
+    return (pairs.distinct().join(groups.select(F.col("node").alias("a"), F.col("component").alias("p")), "a")
+            .join(groups.select(F.col("node").alias("b"), F.col("component").alias("q")), "b")
+            .where("p <> q").select("a", "b"))
+
+
 def _pairs_between_groups(placed: DataFrame) -> DataFrame:
     """Pairs (a, b) of nodes that share a bucket but not a group. A pair is made in the first bucket that it shares."""
     sides = placed.select("bucket", "component").distinct()

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from termscope.llm import near_copies
 from termscope.llm.fingerprints import edited, fingerprint_edits, fingerprints, likeness
 from termscope.llm.near_copies import near_copy_groups, one_of_each, signatures
 from termscope.llm.neighbours import nearest
@@ -114,6 +115,29 @@ def test_near_copies_at_the_edge_of_a_large_group(spark):
     assert len(set(found.values())) > 5
 
 
+def test_near_copies_compare_few_pairs_of_a_large_family(spark, monkeypatch):
+    """Texts too far from their original to be its copies are not compared with each other one by one."""
+    rng = random.Random(7)
+    base = _words(rng, 150)
+    texts = {0: " ".join(base)}
+    for k in range(1, 500):
+        own = list(base)
+        for at in rng.sample(range(150), rng.randrange(1, 10)):
+            own[at] = _words(rng, 1)[0]
+        texts[k] = " ".join(own if k % 50 else own[:115])
+    compared, similar = [], near_copies._similar
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return similar(pairs, *rest)
+
+    monkeypatch.setattr(near_copies, "_similar", counted)
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_copy_groups(df).collect()}
+    assert found == _groups(texts)
+    assert sum(compared) < 4 * len(texts)
+
+
 def test_near_copies_that_repeat_a_passage(spark):
     """Sets of shingles don't tell how often a passage occurs, so such texts are near copies."""
     rng, texts = random.Random(9), {}
