@@ -25,6 +25,8 @@ SCALE, SHIFT = 64, 1_000_000
 # Entries beyond this size (before scaling) don't fit the exact sums.
 LARGEST = float(1 << 24)
 BLOCK_ROWS = 4096
+# Bytes of vectors that a task reads in each pass. There are many passes, so tasks with few rows would take most of the time.
+PASS_BYTES = 4 << 20
 
 
 class Whitening(NamedTuple):
@@ -150,6 +152,8 @@ def fit(rows: DataFrame, components: int = 16) -> Whitening | None:
     """
     distinct = rows.select("x").distinct()
     blocks = _packed(distinct).checkpoint()
+    size = blocks.agg(F.sum(F.octet_length("block"))).first()[0] or 0
+    blocks = blocks.coalesce(size // PASS_BYTES + 1)
     sizes = distinct.agg(F.max(F.size("x"))).first()[0]
     if not sizes:
         return None

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from termscope.llm import whitening
 from termscope.llm.manifest import fold, manifest, row_digest
 from termscope.llm.passages import drop_repeated_passages, merge_runs
 from termscope.llm.whitening import fit, fixed_point, whitened_components
@@ -115,3 +116,22 @@ def test_whitening_without_enough_variance(spark):
     line = spark.createDataFrame([(k, [float(k), 2.0 * k, 1.0]) for k in range(5)], schema)
     assert whitened_components(line).groupBy("component").count().collect() == [(1, 5)]
     assert len(fit(fixed_point(line)).variances) == 1
+
+
+def test_whitening_reads_few_vectors_in_one_task(spark, monkeypatch):
+    parts, summed = set(), whitening._summed
+
+    def counted(blocks, *rest):
+        parts.add(blocks.rdd.getNumPartitions())
+        return summed(blocks, *rest)
+
+    monkeypatch.setattr(whitening, "_summed", counted)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        rows = [(k, [float(k), float(k * k % 7), 1.0]) for k in range(50)]
+        assert fit(fixed_point(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))).count == 50
+    finally:
+        spark.conf.set(setting, before)
+    assert parts == {1}
