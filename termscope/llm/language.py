@@ -24,6 +24,8 @@ from .words import mix
 ORDER = 4
 DISCOUNT = 0.75
 UNKNOWN = "und"
+# Each character of a new word takes several rows of numbers while the word is scored.
+WORDS_AT_ONCE = 4096
 _START, _END = 2, 3
 _BASE = np.array([0x9E3779B97F4A7C15], np.uint64)
 
@@ -140,9 +142,10 @@ class Scorer:
             added[:] = 0
             plain = [letters(w) for w in new]
             full = [k for k, w in enumerate(plain) if w]
-            if full:
-                added[full, :-1] = self.models.log_probabilities([plain[k] for k in full])
-                added[full, -1] = [len(plain[k]) + 1 for k in full]
+            for start in range(0, len(full), WORDS_AT_ONCE):
+                part = full[start:start + WORDS_AT_ONCE]
+                added[part, :-1] = self.models.log_probabilities([plain[k] for k in part])
+                added[part, -1] = [len(plain[k]) + 1 for k in part]
             self.rows.update(zip(new, range(known, known + len(new))))
         return [_totals(t, self.rows, self.table) for t in texts]
 

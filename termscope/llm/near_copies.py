@@ -15,6 +15,7 @@ and texts linked by a similarity of at least the threshold form a group.
 from __future__ import annotations
 
 import math
+import uuid
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +23,28 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import work_dir
 from .tasks import map_batches, sized_slices, slices, texts_of
 from .words import LETTERS, mix, shingles, sized_hashes
 
 BANDS, ROWS = 25, 5
 # A bucket is large if it holds more pairs per text that lie in different groups.
 PAIRS_PER_TEXT = 4
+# A difference is usual if more than one in so many texts of a family has it.
+USUAL_PARTS = 32
 _FIRST = np.uint64((1 << 64) - 1)
 
 
+def _saved(df: DataFrame) -> DataFrame:
+    """df, written as Parquet and read again.
+
+    Unlike after checkpoint(), joins know how small a table is, so that most steps need no shuffle for it.
+    """
+    path = work_dir(df.sparkSession, "near_copies", uuid.uuid4().hex)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def signatures(sets: list[tuple[np.ndarray, np.ndarray]], slots: int) -> np.ndarray:
     """ProbMinHash signatures of weighted sets of 64-bit elements, a row each.
 
@@ -139,8 +152,8 @@ def _similar(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return map_batches(_with_sets(pairs, sets), compare, "a binary, b binary")
 
 
-def differences(lead: np.ndarray, own: np.ndarray, threshold: float) -> tuple[bool, np.ndarray, np.ndarray]:
-    """Whether two sorted sets are similar, and the first differences of ``own`` from ``lead``: few and more.
+def differences(lead: np.ndarray, own: np.ndarray, threshold: float) -> tuple[bool, np.ndarray, int, int]:
+    """Whether two sorted sets are similar, the differences of ``own`` from ``lead``, and how many count: few and more.
 
     Similar sets x and y differ in at most s * (|x| + |y|) elements, where s is
     (1 - threshold) / (1 + threshold). So they share many of their differences
@@ -158,7 +171,19 @@ def differences(lead: np.ndarray, own: np.ndarray, threshold: float) -> tuple[bo
     # The other set's distance beyond s times its size is more than s * len(lead), or at least -s * len(lead).
     few = len(found) - math.floor((apart + s * len(lead)) / 2 + 1e-9)
     more = len(found) - max(1, math.ceil((apart - s * len(lead)) / 2 - 1e-9)) + 1
-    return _reaches(common, len(lead) + len(extra), threshold), found[:max(0, few)], found[:max(0, more)]
+    return _reaches(common, len(lead) + len(extra), threshold), found, max(0, few), max(0, more)
+
+
+def _with_usual(beside: DataFrame, parts: int) -> DataFrame:
+    """Nodes beside their leads a, with usual: what more than 1 / parts of the lead's nodes have in ``apart``, rarest first.
+
+    Its length depends on how far the nodes are from their lead, not on their number.
+    """
+    counts = beside.select("a", F.explode("apart").alias("shingle")).groupBy("a", "shingle").agg(F.count(F.lit(1)).alias("n"))
+    usual = F.transform(F.sort_array(F.collect_list(F.struct("n", "shingle"))), lambda u: u["shingle"])
+    usual = (counts.join(beside.groupBy("a").agg(F.count(F.lit(1)).alias("all")), "a").where(F.col("n") * parts > F.col("all"))
+             .groupBy("a").agg(usual.alias("usual")))
+    return beside.join(usual, "a", "left").withColumn("usual", F.coalesce("usual", F.array().cast("array<int>")))
 
 
 def _central(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -174,13 +199,9 @@ def _central(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(apart, pa.list_(pa.int32()))],
                                              ["a", "b", "apart"])
 
-    found = map_batches(_with_sets(pairs, sets), compare, "a binary, b binary, apart array<int>").checkpoint()
-    shingles_apart = found.select("a", "b", F.explode("apart").alias("shingle"))
-    most = (shingles_apart.groupBy("a", "shingle").agg(F.count(F.lit(1)).alias("n"))
-            .join(found.groupBy("a").agg(F.count(F.lit(1)).alias("all")), "a").where("2 * n > all").select("a", "shingle"))
-    usual = shingles_apart.join(most, ["a", "shingle"]).groupBy("a", "b").agg(F.count(F.lit(1)).alias("usual"))
-    distance = F.size("apart") - 2 * F.coalesce("usual", F.lit(0))
-    centres = (found.join(usual, ["a", "b"], "left").groupBy("a")
+    found = _saved(map_batches(_with_sets(pairs, sets), compare, "a binary, b binary, apart array<int>"))
+    distance = F.size("apart") - 2 * F.size(F.array_intersect("apart", "usual"))
+    centres = (_with_usual(found, 2).groupBy("a")
                .agg(F.min(F.struct(distance.alias("distance"), F.col("b").alias("node"))).alias("centre")))
     return found.select("a", "b").join(centres, "a").select(F.col("centre.node").alias("a"), "b").distinct()
 
@@ -188,19 +209,25 @@ def _central(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _beside_leads(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Each node b next to its lead a: whether they are similar, and b's first ``differences`` from a.
 
-    Those to meet all texts are only given for a node that is not similar to its lead.
+    Those to meet all texts are only given for a node that is not similar to its lead. Differences that many nodes
+    have come last, so that few nodes meet in one that says little.
     """
     def compare(batches):
         for batch in slices(batches, 1024):
             found = [differences(np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4"), threshold)
                      for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist())]
+            similar, apart, few, more = zip(*found)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("a"), batch.column("b"), pa.array([similar for similar, _, _ in found], pa.bool_()),
-                 pa.array([few.view("<i4") for _, few, _ in found], pa.list_(pa.int32())),
-                 pa.array([None if similar else more.view("<i4") for similar, _, more in found], pa.list_(pa.int32()))],
-                ["a", "b", "similar", "few", "more"])
+                [batch.column("a"), batch.column("b"), pa.array(similar, pa.bool_()),
+                 pa.array([d.view("<i4") for d in apart], pa.list_(pa.int32())), pa.array(few, pa.int32()), pa.array(more, pa.int32())],
+                ["a", "b", "similar", "apart", "few", "more"])
 
-    return map_batches(_with_sets(pairs, sets), compare, "a binary, b binary, similar boolean, few array<int>, more array<int>")
+    found = _saved(map_batches(_with_sets(pairs, sets), compare,
+                               "a binary, b binary, similar boolean, apart array<int>, few int, more int"))
+    ordered = F.concat(F.array_except("apart", "usual"), F.array_intersect("usual", "apart"))
+    return (_with_usual(found, USUAL_PARTS).withColumn("apart", ordered)
+            .select("a", "b", "similar", F.slice("apart", 1, F.col("few")).alias("few"),
+                    F.when(~F.col("similar"), F.slice("apart", 1, F.col("more"))).alias("more")))
 
 
 def _narrower_buckets(beside: DataFrame) -> DataFrame:
@@ -239,8 +266,8 @@ def join_groups(groups: DataFrame, links: DataFrame, steps: int | None = None) -
                 .withColumnRenamed("a", "node"))
         taken = known.join(near, "node", "left").withColumn("next", F.least("component", "near"))
         roots = known.select(F.col("node").alias("next"), F.col("component").alias("root"))
-        groups = (taken.join(roots, "next").select("node", F.least("next", "root").alias("component"),
-                                                   F.col("component").alias("old"))).checkpoint()
+        groups = _saved(taken.join(roots, "next").select("node", F.least("next", "root").alias("component"),
+                                                        F.col("component").alias("old")))
         if steps is not None:
             steps -= 1
         elif groups.where("component <> old").isEmpty():
@@ -266,20 +293,18 @@ def near_copy_groups(documents: DataFrame, threshold: float = 0.8, width: int =
     similar; they meet in narrower buckets. After ``rounds`` such rounds, all
     buckets count as small.
     """
-    checkpoint_root(documents.sparkSession)
     texts = documents.select(F.col(f"`{id_column}`").cast("long").alias("id"),
                              F.col(f"`{text_column}`").cast("string").alias("text")).where("id IS NOT NULL")
-    signed = _signed(texts, width, bands, rows).checkpoint()
-    named = (signed.where("node IS NOT NULL").groupBy("node")
-             .agg(F.min("id").alias("text_id"), F.min("bands").alias("bands")).checkpoint())
+    signed = _saved(_signed(texts, width, bands, rows))
+    named = _saved(signed.where("node IS NOT NULL").groupBy("node")
+                   .agg(F.min("id").alias("text_id"), F.min("bands").alias("bands")))
     members = named.select("node", F.explode("bands").alias("bucket"))
-    members = _distinct_buckets(members).checkpoint()
-    nodes = members.select("node").distinct().checkpoint()
+    members = _saved(_distinct_buckets(members))
+    nodes = _saved(members.select("node").distinct())
     sources = named.join(nodes, "node", "left_semi").select(F.col("text_id").alias("id"))
     sets = _shingle_sets(texts.join(sources, "id", "left_semi").select("text"), width)
-    sets = sets.dropDuplicates(["node"]).checkpoint()
+    sets = _saved(sets.dropDuplicates(["node"]))
     links = across = members.sparkSession.createDataFrame([], "a binary, b binary")
-    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     groups = nodes.withColumn("component", F.col("node"))
     for turn in range(rounds + 1):
         placed = members.join(groups, "node")
@@ -290,18 +315,18 @@ def near_copy_groups(documents: DataFrame, threshold: float = 0.8, width: int =
                         .where("groups > 1")
                         .select("bucket", "all", ((F.col("all") - F.col("within") / F.col("all")) / 2
                                                   > PAIRS_PER_TEXT).alias("large")))
-        placed = placed.join(open_buckets, "bucket").checkpoint()
+        placed = _saved(placed.join(open_buckets, "bucket"))
         large = placed.where("large")
         if turn == rounds or large.isEmpty():
             break
-        beside = _beside_leads(_central(_leads(large), sets), sets, threshold).checkpoint()
-        links = links.unionByName(beside.where("similar AND a <> b").select("a", "b")).coalesce(partitions).checkpoint()
-        across = across.unionByName(_pairs_across(beside)).coalesce(partitions).checkpoint()
+        beside = _saved(_beside_leads(_central(_leads(large), sets), sets, threshold))
+        links = _saved(links.unionByName(beside.where("similar AND a <> b").select("a", "b")))
+        across = _saved(across.unionByName(_pairs_across(beside)))
         groups = join_groups(groups, links, 2)
         members = _distinct_buckets(placed.where("NOT large").select("bucket", "node")
                                     .unionByName(_narrower_buckets(beside)))
     found = _similar(_pairs_between_groups(placed).unionByName(_between_groups(across, groups)), sets, threshold)
-    groups = join_groups(groups, links.unionByName(found).coalesce(partitions).checkpoint())
+    groups = join_groups(groups, _saved(links.unionByName(found)))
     keyed = named.select("node", "text_id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = keyed.groupBy("component").agg(F.min("text_id").alias("class_id"))
     keyed = keyed.join(smallest, "component").select("node", "text_id", "class_id")
@@ -356,7 +381,7 @@ def one_of_each(documents: DataFrame, threshold: float = 0.8, id_column: str = "
     without an id stay.
     """
     groups = near_copy_groups(documents, threshold, id_column=id_column, text_column=text_column)
-    groups = groups.groupBy("doc_id").agg(F.min("class_id").alias("class_id"), F.count(F.lit(1)).alias("n")).checkpoint()
+    groups = _saved(groups.groupBy("doc_id").agg(F.min("class_id").alias("class_id"), F.count(F.lit(1)).alias("n")))
     names = documents.columns
     rows = documents.select(F.struct(*[f"`{c}`" for c in names]).alias("row"))
     key = F.col("row").getField(id_column).cast("long")

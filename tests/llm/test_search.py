@@ -138,6 +138,18 @@ def test_near_copies_compare_few_pairs_of_a_large_family(spark, monkeypatch):
     assert sum(compared) < 4 * len(texts)
 
 
+def test_texts_meet_in_rare_differences_from_their_lead(spark):
+    """A line that the whole family has added doesn't bring its texts together one by one."""
+    lead, line = np.arange(1000, dtype="<u4"), np.arange(2000, 2010, dtype="<u4")
+    sets = {b"lead": lead} | {b"text%d" % k: np.concatenate((lead[50:], line, np.arange(80, dtype="<u4") + 10_000 * (k + 1)))
+                              for k in range(40)}
+    df = spark.createDataFrame([(k, bytearray(s.tobytes())) for k, s in sets.items()], "node binary, shingles binary")
+    pairs = df.selectExpr("CAST('lead' AS binary) AS a", "node AS b")
+    few = [r.few for r in near_copies._beside_leads(pairs, df, 0.8).collect() if r.b != b"lead"]
+    assert len(few) == 40 and all(few)
+    assert max(Counter(d for f in few for d in f).values()) == 1
+
+
 def test_near_copies_that_repeat_a_passage(spark):
     """Sets of shingles don't tell how often a passage occurs, so such texts are near copies."""
     rng, texts = random.Random(9), {}

@@ -3,6 +3,7 @@
 import os
 import re
 import time
+import tracemalloc
 
 import pytest
 
@@ -39,6 +40,19 @@ def test_kneser_ney_probabilities_add_up():
     assert abs(p[last].sum() - 1) < 1e-6
 
 
+def test_new_words_are_scored_in_little_memory():
+    words = [f"{a}{b}{c}{d}" * 3 for a in "abcdefghij" for b in "klmnopqrst" for c in "uvwxyzabcd" for d in "efghijklmnopqrstuvwx"]
+    grams, backoffs = language._estimate(language.Counter(words[::50]))
+    models = language.LanguageModels(["x"] * 20, [language._columns([g] * 20, 0.0) for g in grams],
+                                     [language._columns([b] * 20, 1.0) for b in backoffs], 1 / 30)
+    tracemalloc.start()
+    (total, n), = language.Scorer(models)([" ".join(words)])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n == 13 * len(words) and abs(total[0] - models.log_probabilities(words)[:, 0].sum()) < 1e-6 * abs(total[0])
+    assert peak < 60e6
+
+
 def test_language_of_odd_rows(spark, odd_documents):
     labelled = spark.createDataFrame([(k, t, lang) for k in range(20) for t, lang in
                                       (("the house and the garden " * 5, "en"), ("das haus und der garten " * 5, "de"))],
